@@ -180,3 +180,61 @@ def staff_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     memberships = by_email.unionByName(by_name).filter(F.col("group_key").isNotNull())
     return connected_components(memberships, s.select("ID"))
+
+
+# Reference SQL (DuckDB) for the source analytics, over views named after the tables.
+
+PREVALENCE_BY_SMOKING_AND_AGE_SQL = """
+WITH h AS (SELECT DISTINCT * FROM health_records)
+SELECT Smoking_History AS smoking_history,
+       CASE WHEN Age IS NULL THEN NULL WHEN Age < 18 THEN '0-17' WHEN Age < 40 THEN '18-39'
+            WHEN Age < 60 THEN '40-59' ELSE '60+' END AS age_band,
+       count(*) AS patients,
+       sum(CASE WHEN Diabetes = 1 THEN 1 ELSE 0 END) AS diabetic,
+       sum(CASE WHEN Diabetes = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*) AS rate
+FROM h WHERE Diabetes IS NOT NULL GROUP BY 1, 2
+"""
+
+MEASURES_BY_LABEL_SQL = """
+WITH h AS (SELECT DISTINCT * FROM health_records)
+SELECT Diabetes, count(*) AS rows,
+       avg(BMI) AS bmi_mean, stddev_samp(BMI) AS bmi_stddev,
+       avg(HbA1c_Level) AS hba1c_mean, stddev_samp(HbA1c_Level) AS hba1c_stddev,
+       avg(BloodGlucose_Level) AS glucose_mean, stddev_samp(BloodGlucose_Level) AS glucose_stddev,
+       min(BloodGlucose_Level) AS glucose_min, max(BloodGlucose_Level) AS glucose_max
+FROM h WHERE Diabetes IS NOT NULL GROUP BY Diabetes
+"""
+
+BMI_HYPERTENSION_CROSSTAB_SQL = """
+WITH h AS (SELECT DISTINCT * FROM health_records)
+SELECT CASE WHEN BMI IS NULL THEN NULL WHEN BMI < 18.5 THEN 'underweight' WHEN BMI < 25 THEN 'normal'
+            WHEN BMI < 30 THEN 'overweight' ELSE 'obese' END AS bmi_category,
+       Hypertension, count(*) AS rows,
+       sum(CASE WHEN Diabetes = 1 THEN 1 ELSE 0 END) AS diabetic,
+       CASE WHEN count(Diabetes) = 0 THEN NULL
+            ELSE sum(CASE WHEN Diabetes = 1 THEN 1 ELSE 0 END)::DOUBLE / count(Diabetes) END AS rate
+FROM h GROUP BY 1, 2
+"""
+
+SALARY_BY_DEPT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM staff_records)
+SELECT dept, count(DISTINCT ID) AS staff,
+       count(CASE WHEN salary > 0 THEN 1 END) AS paid,
+       avg(CASE WHEN salary > 0 THEN salary END) AS salary_mean,
+       median(CASE WHEN salary > 0 THEN salary END)::DOUBLE AS salary_median,
+       min(CASE WHEN salary > 0 THEN salary END) AS salary_min,
+       max(CASE WHEN salary > 0 THEN salary END) AS salary_max
+FROM s GROUP BY dept
+"""
+
+TOP_SALARIES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM staff_records WHERE dept IS NOT NULL AND salary > 0),
+r AS (SELECT dept, row_number() OVER (PARTITION BY dept ORDER BY salary DESC, ID ASC, name ASC NULLS FIRST) AS rank,
+             ID, name, salary FROM s)
+SELECT dept, rank::INTEGER AS rank, ID, name, salary FROM r WHERE rank <= 3
+"""
+
+DUPLICATE_PATIENT_IDS_SQL = """
+WITH v AS (SELECT *, count(*) AS c FROM health_records GROUP BY ALL)
+SELECT ID, sum(c)::BIGINT AS rows, count(*) AS distinct_versions FROM v GROUP BY ID HAVING sum(c) > 1
+"""

@@ -392,3 +392,73 @@ def source_labels(health: DataFrame) -> DataFrame:
         F.min("Diabetes").alias("_lo"), F.max("Diabetes").alias("_hi")
     )
     return g.select("ID", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("Diabetes"))
+
+
+# Reference SQL (DuckDB) for the topic analytics, over views named after the tables.
+
+HOURLY_VOLUME_SQL = """
+SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS messages,
+       count(DISTINCT "key") AS distinct_keys, sum(coalesce(octet_length(value), 0)) AS value_bytes
+FROM topic_messages GROUP BY 1, 2
+"""
+
+TOP_KEYS_PER_TOPIC_SQL = """
+WITH t AS (SELECT topic, count(*) AS total FROM topic_messages GROUP BY topic),
+c AS (SELECT topic, "key", count(*) AS messages FROM topic_messages WHERE "key" IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT c.*, t.total, row_number() OVER (PARTITION BY c.topic ORDER BY messages DESC, "key" ASC) AS rank
+      FROM c JOIN t USING (topic))
+SELECT topic, rank::INTEGER AS rank, decode("key") AS key_text, messages, messages / total AS share
+FROM r WHERE rank <= 20
+"""
+
+KEYS_OVER_ONE_PERCENT_SQL = """
+WITH t AS (SELECT topic, count(*) AS total FROM topic_messages GROUP BY topic),
+c AS (SELECT topic, "key", count(*) AS messages FROM topic_messages WHERE "key" IS NOT NULL GROUP BY 1, 2)
+SELECT c.topic, decode(c."key") AS key_text, c.messages AS messages_estimate
+FROM c JOIN t USING (topic) WHERE c.messages >= 0.01 * t.total
+"""
+
+PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition", min("offset") AS earliest_offset, max("offset") + 1 AS latest_offset,
+       count(*) AS messages, max("offset") + 1 - min("offset") - count(*) AS missing_offsets
+FROM topic_messages GROUP BY 1, 2
+"""
+
+DISTINCT_KEYS_PER_DAY_SQL = """
+SELECT topic, CAST("timestamp" AS DATE) AS day, count(DISTINCT "key") AS distinct_keys_estimate
+FROM topic_messages GROUP BY 1, 2
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt > "offset" + 1
+"""
+
+LATE_MESSAGES_SQL = """
+WITH w AS (SELECT topic, "partition", "offset", "timestamp",
+                  max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+           FROM topic_messages)
+SELECT topic, "partition", "offset", (epoch_us(high) - epoch_us("timestamp")) / 1e6 AS lateness_seconds
+FROM w WHERE (epoch_us(high) - epoch_us("timestamp")) / 1e6 > 60
+"""
+
+RETRY_COPIES_SQL = """
+WITH w AS (SELECT topic, "partition", "offset", "key", value, "timestamp",
+                  lag("offset") OVER p AS po, lag("key") OVER p AS pk, lag(value) OVER p AS pv,
+                  lag("timestamp") OVER p AS pt
+           FROM topic_messages WINDOW p AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+SELECT topic, "partition", "offset", po AS original_offset FROM w
+WHERE po IS NOT NULL AND "key" IS NOT DISTINCT FROM pk AND value IS NOT DISTINCT FROM pv
+  AND abs(epoch_us("timestamp") - epoch_us(pt)) <= 100000
+"""
+
+REPUBLISHED_GROUPS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY topic, "key", value ORDER BY "timestamp", "partition", "offset") AS rn,
+                  count(*) OVER (PARTITION BY topic, "key", value) AS copies
+           FROM topic_messages)
+SELECT topic, "key", value, "partition" AS first_partition, "offset" AS first_offset,
+       "timestamp" AS first_timestamp, copies FROM r WHERE rn = 1
+"""
