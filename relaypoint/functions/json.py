@@ -14,7 +14,7 @@ Two parsers are used on purpose:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ["array", "boolean", "decimal", "integer", "nan", "null", "object", "string"]
@@ -41,26 +41,57 @@ def member(doc: Column, name: str) -> Column:
     return F.try_variant_get(doc, _path(name), "variant")
 
 
+# JSON kind of each VARIANT type name (the leading word of its schema).
+_KIND_OF_TYPE = {
+    "VOID": "null", "OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean",
+    "BIGINT": "integer", "INT": "integer", "SMALLINT": "integer", "TINYINT": "integer",
+    "DECIMAL": "decimal", "DOUBLE": "double", "FLOAT": "double",
+}
+
+
 def json_kind(v: Column) -> Column:
     """JSON kind of a VARIANT value: one of ``KINDS``, null when absent.
 
     A number with a fraction or exponent is ``decimal``; bare NaN and
-    infinities are ``nan``.
+    infinities are ``nan``.  The variant's type is looked up once.
     """
-    t = F.schema_of_variant(v)
+    token = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    kind_map = F.create_map(*[F.lit(x) for kv in _KIND_OF_TYPE.items() for x in kv])
+    base = F.element_at(kind_map, token)
     as_double = F.try_variant_get(v, "$", "double")
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(t == "VOID", "null")
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-        .when(t == "STRING", "string")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(t.startswith("DECIMAL"), "decimal")
-        .when(F.isnan(as_double) | (F.abs(as_double) == float("inf")), "nan")
-        .otherwise("decimal")
-    )
+    non_finite = F.isnan(as_double) | (F.abs(as_double) == float("inf"))
+    return F.when(base == "double", F.when(non_finite, "nan").otherwise("decimal")).otherwise(base)
+
+
+def parsed(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
+    """Adds the parsed document as column ``name``, parsed once per row.
+
+    The parse sits behind a one-element ``inline``, which Catalyst does not
+    push filters through, so a later filter on the document never repeats
+    the parse.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse_json(text).alias(name)))))
+
+
+def with_members(df: DataFrame, doc: str, names, prefix: str = "_m_") -> DataFrame:
+    """Adds each named member of ``doc`` and its JSON kind as columns.
+
+    Members become ``<prefix><name>`` and kinds ``<prefix><name>_kind``; each
+    is computed once per row.
+    """
+    out = df.select("*", *[member(F.col(doc), n).alias(f"{prefix}{n}") for n in names])
+    return out.select("*", *[json_kind(F.col(f"{prefix}{n}")).alias(f"{prefix}{n}_kind") for n in names])
+
+
+def typed_value(v: Column, kind: Column, typ: str) -> Column:
+    """A member typed strictly by its precomputed JSON kind (see ``typed_member``)."""
+    if typ == "double":
+        return F.when(kind.isin("integer", "decimal"), F.try_variant_get(v, "$", "double"))
+    if typ == "bigint":
+        return F.when(kind == "integer", F.try_variant_get(v, "$", "bigint"))
+    if typ == "string":
+        return F.when(kind == "string", F.try_variant_get(v, "$", "string"))
+    raise ValueError(f"unsupported type {typ}")
 
 
 def root_kind(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.json import (
-    decode_json_strings, decode_json_typed, json_kind, json_members, member, parse_json, typed_member,
+    decode_json_strings, decode_json_typed, json_kind, json_members, member, parsed, typed_value, with_members,
 )
 from ..operators.offsets import with_previous, with_prior_max
 from ..schemas import HEALTH_FIELDS, HEALTH_TYPES, STAFF_FIELDS, STAFF_TYPES
@@ -142,11 +142,8 @@ def dedupe_republished_messages(spark: SparkSession, data_dir: str) -> DataFrame
 
 def with_doc(m: DataFrame) -> DataFrame:
     """Adds ``text`` (value as UTF-8), ``doc`` (parsed) and ``kind`` (root JSON kind)."""
-    return (
-        m.withColumn("text", F.col("value").cast("string"))
-        .withColumn("doc", parse_json(F.col("text")))
-        .withColumn("kind", json_kind(F.col("doc")))
-    )
+    t = m.withColumn("text", F.col("value").cast("string"))
+    return parsed(t, F.col("text")).withColumn("kind", json_kind(F.col("doc")))
 
 
 def key_value_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,11 +204,14 @@ _INTEGER = ["BloodGlucose_Level", "Heart_Disease", "Hypertension", "ID"]
 _TEXT = ["Gender", "Name", "Smoking_History"]
 
 
-def health_field_failures(doc):
-    """Sorted names of health fields whose JSON kind the typed consumer rejects."""
+def health_field_failures(df: DataFrame, doc: str = "doc") -> DataFrame:
+    """Adds ``failed_fields``: sorted names of health fields whose JSON kind
+    the typed consumer rejects."""
+    names = sorted(HEALTH_FIELDS)
+    staged = with_members(df, doc, names)
     checks = []
-    for f in sorted(HEALTH_FIELDS):
-        k = json_kind(member(doc, f))
+    for f in names:
+        k = F.col(f"_m_{f}_kind")
         present = k.isNotNull() & (k != "null")
         if f in _NUMBER:
             bad = present & ~k.isin("integer", "decimal")
@@ -222,7 +222,8 @@ def health_field_failures(doc):
         if f == "ID":
             bad = bad | ~present
         checks.append(F.when(bad, F.lit(f)))
-    return F.array_compact(F.array(*checks))
+    out = staged.withColumn("failed_fields", F.array_compact(F.array(*checks)))
+    return out.drop(*[c for c in out.columns if c.startswith("_m_")])
 
 
 def health_typed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +233,7 @@ def health_typed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     folder under the shared working folder.
     """
     m = with_doc(messages(spark, data_dir, HEALTH_TOPICS)).filter(F.col("kind") == "object")
-    out = m.select("topic", "partition", "offset", "key", "value", health_field_failures(F.col("doc")).alias("failed_fields"))
+    out = health_field_failures(m).select("topic", "partition", "offset", "key", "value", "failed_fields")
     bad = out.filter(F.size("failed_fields") > 0)
     path = run_dir(spark, "health_typed_quarantine")
     bad.write.parquet(path)
@@ -299,8 +300,11 @@ def route_mixed_topic_by_record_type(spark: SparkSession, data_dir: str) -> Data
     return spark.read.parquet(path).select("partition", "offset", "record_type")
 
 
-def typed_record(doc, types=HEALTH_TYPES):
-    return [typed_member(doc, f, t).alias(f) for f, t in types.items()]
+def typed_records(df: DataFrame, doc: str, keep, types=HEALTH_TYPES) -> DataFrame:
+    """``keep`` columns plus each field of ``types`` typed strictly by JSON kind."""
+    staged = with_members(df, doc, list(types))
+    return staged.select(*keep, *[typed_value(F.col(f"_m_{f}"), F.col(f"_m_{f}_kind"), t).alias(f)
+                                  for f, t in types.items()])
 
 
 def unwrap_wrapped_and_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,8 +322,8 @@ def unwrap_wrapped_and_raw_messages(spark: SparkSession, data_dir: str) -> DataF
     ex = m.filter(wrapped | (F.col("kind") == "array")).select(
         "partition", "offset", F.posexplode(elements).alias("element_no", "e")
     )
-    ex = ex.filter(json_kind(F.col("e")) == "object")
-    return ex.select("partition", "offset", F.col("element_no").cast("int"), *typed_record(F.col("e")))
+    ex = ex.withColumn("element_no", F.col("element_no").cast("int")).filter(json_kind(F.col("e")) == "object")
+    return typed_records(ex, "e", ["partition", "offset", "element_no"])
 
 
 def _winner(df: DataFrame, key: str, fields, order) -> DataFrame:
@@ -369,11 +373,9 @@ def health_current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
 def staff_updates(m: DataFrame) -> DataFrame:
     d = with_doc(m).filter(F.col("kind") == "object")
-    d = d.filter((json_kind(member(F.col("doc"), "ID")) == "integer") & _has_any(json_members(F.col("doc")), _STAFF_ONLY))
-    return d.select(
-        *[typed_member(F.col("doc"), f, STAFF_TYPES[f]).alias(f) for f in STAFF_FIELDS],
-        F.col("timestamp").alias("updated_at"), "offset", "partition",
-    )
+    d = d.filter(_has_any(json_members(F.col("doc")), _STAFF_ONLY))
+    typed = typed_records(d, "doc", [F.col("timestamp").alias("updated_at"), "offset", "partition"], STAFF_TYPES)
+    return typed.filter(F.col("ID").isNotNull())
 
 
 def staff_current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import json_elements, json_kind, parse_json
+from ..functions.json import json_elements, json_kind, parsed
 
 
 def with_body_kind(snapshots: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed body) and ``body_kind`` (its JSON kind)."""
-    return snapshots.withColumn("doc", parse_json(F.col("body"))).withColumn(
-        "body_kind", json_kind(F.col("doc"))
-    )
+    return parsed(snapshots, F.col("body")).withColumn("body_kind", json_kind(F.col("doc")))
 
 
 
