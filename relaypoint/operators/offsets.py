@@ -28,12 +28,12 @@ def with_previous(df: DataFrame, cols, block: int = BLOCK) -> DataFrame:
     )
     wb = Window.partitionBy(*PART).orderBy("_block")
     carry = last.select(*PART, "_block", F.lag("_last").over(wb).alias("_carry"))
-    out = inner.join(carry, PART + ["_block"], "left")
-    first = F.col("prev_offset").isNull()
+    out = inner.join(carry, PART + ["_block"], "left").withColumn("_first", F.col("prev_offset").isNull())
+    first = F.col("_first")
     out = out.withColumn("prev_offset", F.when(first, F.col("_carry.offset")).otherwise(F.col("prev_offset")))
     for c in cols:
         out = out.withColumn(f"prev_{c}", F.when(first, F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}")))
-    return out.drop("_block", "_carry")
+    return out.drop("_block", "_carry", "_first")
 
 
 def with_prior_max(df: DataFrame, col: str, name: str, block: int = BLOCK) -> DataFrame:
