@@ -127,3 +127,20 @@ def test_http_fetch_reads_file_urls_on_executors(spark):
     assert rows["a.json"].body == '[{"ID": 1}]' and rows["a.json"].status_code == 200
     assert rows["missing.json"].body is None and rows["missing.json"].error
 
+
+
+def test_field_shift_matches_python_line_split(spark, sf001):
+    from relaypoint.plans import landing
+
+    got = sorted(tuple(r) for r in landing.landed_field_shift(spark, sf001).collect())
+    want = []
+    for r in table(spark, sf001, "landed_files").collect():
+        text = r.content
+        lines = text.split("\n")
+        if text.endswith("\n") or text == "":
+            lines = lines[:-1]
+        for i, line in enumerate(lines, start=1):
+            n = len(line.split(","))
+            if n != 10:
+                want.append((r.file_path, i, n))
+    assert got == sorted(want)
