@@ -14,7 +14,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, datetime.date):
@@ -26,8 +26,28 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
+
+
 def rows_of(records):
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_sort_key)
+
+
+def same_rows(a, b, rel=1e-9):
+    """Whether two sorted row lists are equal, floats within a relative tolerance."""
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        if len(ra) != len(rb):
+            return False
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=rel, abs_tol=1e-12):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 def duck_rows(con, sql):
