@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +12,40 @@ from pyspark.sql import functions as F
 from ..session import run_dir
 from .common import table
 
-NUMERIC_FEATURES = ["Age", "Hypertension", "Heart_Disease", "BMI", "HbA1c_Level", "BloodGlucose_Level"]
+MEASURES = ["Age", "Hypertension", "Heart_Disease", "BMI", "HbA1c_Level", "BloodGlucose_Level"]
+# Clinical thresholds as extra features: HbA1c of 6.5 or more, glucose of 200 or
+# more, and BMI of 30 or more; plus a squared age term.
+DERIVED = ["hba1c_high", "glucose_high", "bmi_obese", "age_sq"]
+NUMERIC_FEATURES = MEASURES + DERIVED
 CATEGORICAL_FEATURES = ["Gender", "Smoking_History"]
 
 
 def feature_frame(df: DataFrame) -> DataFrame:
     """Features as the model expects them: doubles (NaN as missing) and trimmed, lower-cased text."""
     cols = [F.col("ID")]
-    for c in NUMERIC_FEATURES:
+    for c in MEASURES:
         v = F.col(c).cast("double")
         cols.append(F.when(~F.isnan(v), v).alias(c))
+    cols += [
+        (F.col("HbA1c_Level") >= 6.5).cast("double").alias("hba1c_high"),
+        (F.col("BloodGlucose_Level") >= 200).cast("double").alias("glucose_high"),
+        (F.col("BMI") >= 30).cast("double").alias("bmi_obese"),
+        (F.col("Age").cast("double") * F.col("Age").cast("double") / 100).alias("age_sq"),
+    ]
     for c in CATEGORICAL_FEATURES:
         cols.append(F.coalesce(F.lower(F.trim(F.col(c))), F.lit("unknown")).alias(c))
     if "Diabetes" in df.columns:
         cols.append(F.col("Diabetes").cast("double").alias("label"))
-    return df.select(*cols)
+    out = df.select(*cols)
+    return out.select(*[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in DERIVED else F.col(c) for c in out.columns])
+
 
+def risk_pipeline(learner: str = "logistic") -> Pipeline:
+    """Impute, encode and assemble the features, then fit ``learner``.
 
-def risk_pipeline() -> Pipeline:
+    ``logistic`` (the default) needs few passes over the data; ``gbt`` trades
+    more passes for a slightly better ranking on large samples.
+    """
     imputed = [f"{c}_imp" for c in NUMERIC_FEATURES]
     stages = [
         Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median"),
@@ -39,14 +55,16 @@ def risk_pipeline() -> Pipeline:
                       outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES], handleInvalid="keep"),
         VectorAssembler(inputCols=imputed + [f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features",
                         handleInvalid="keep"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=7),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
+        if learner == "logistic"
+        else GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=7),
     ]
     return Pipeline(stages=stages)
 
 
-def train_risk_model(train: DataFrame, model_path: str | None = None) -> PipelineModel:
+def train_risk_model(train: DataFrame, model_path: str | None = None, learner: str = "logistic") -> PipelineModel:
     """Fit the pipeline on labelled rows; save it for reuse on streamed records."""
-    model = risk_pipeline().fit(feature_frame(train).filter(F.col("label").isNotNull()))
+    model = risk_pipeline(learner).fit(feature_frame(train).filter(F.col("label").isNotNull()))
     if model_path:
         model.write().overwrite().save(model_path)
     return model
