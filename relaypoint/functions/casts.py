@@ -39,3 +39,13 @@ def cast_text(text: Column, typ: str) -> Column:
     if typ in ("float", "double"):
         return float_from_text(text, typ)
     return text
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / 3_600_000_000) * 3_600_000_000)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.casts import utc_date
 from ..functions.json import decode_json_typed
 from ..schemas import HEALTH_TYPES
 from ..session import apply_json_settings, run_dir
@@ -146,7 +147,7 @@ def stream_enrich_with_source_label(spark: SparkSession, data_dir: str, topics:
 def typed_health(stream: DataFrame) -> DataFrame:
     types = {f: t for f, t in HEALTH_TYPES.items() if f != "Diabetes"}
     d = decode_json_typed(F.col("value").cast("string"), types)
-    return stream.select("partition", "offset", F.to_date("timestamp").alias("event_date"),
+    return stream.select("partition", "offset", utc_date(F.col("timestamp")).alias("event_date"),
                          *[d[f].alias(f) for f in ["ID", "Age", "BMI", "BloodGlucose_Level", "Gender", "HbA1c_Level",
                                                     "Heart_Disease", "Hypertension", "Name", "Smoking_History"]])
 

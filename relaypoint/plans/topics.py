@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.casts import utc_date, utc_hour
 from ..functions.json import (
     decode_json_strings, decode_json_typed, json_kind, json_members, member, parsed, typed_value, with_members,
 )
@@ -29,7 +30,7 @@ def value_bytes(value=None):
 def hourly_message_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, distinct keys and payload bytes per topic and hour."""
     m = messages(spark, data_dir)
-    return m.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return m.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count("*").alias("messages"),
         F.countDistinct("key").alias("distinct_keys"),
         F.sum(value_bytes()).cast("bigint").alias("value_bytes"),
@@ -92,7 +93,7 @@ def distinct_keys_per_topic_approx(spark: SparkSession, data_dir: str) -> DataFr
     map-side partial aggregation, which is well within the allowed error and
     exact for small counts.
     """
-    m = messages(spark, data_dir).withColumn("day", F.to_date("timestamp"))
+    m = messages(spark, data_dir).withColumn("day", utc_date(F.col("timestamp")))
     keys = m.groupBy("topic", "day").agg(F.countDistinct("key").alias("distinct_keys_estimate"))
     return keys.select("topic", "day", "distinct_keys_estimate")
 

@@ -47,5 +47,8 @@ def first_polls(snapshots: DataFrame, max_polls: int | None) -> DataFrame:
     """
     if max_polls is None:
         return snapshots
+    # Rank a narrow projection (no bodies), then keep the chosen polls.
     w = Window.partitionBy("endpoint_id", "url").orderBy("requested_at", "poll_id")
-    return snapshots.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= max_polls).drop("_n")
+    keys = snapshots.select("poll_id", "endpoint_id", "url", "requested_at")
+    chosen = keys.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= max_polls).select("poll_id")
+    return snapshots.join(chosen, "poll_id", "left_semi")
