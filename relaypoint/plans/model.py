@@ -40,7 +40,7 @@ def feature_frame(df: DataFrame) -> DataFrame:
     return out.select(*[F.when(~F.isnan(F.col(c)), F.col(c)).alias(c) if c in DERIVED else F.col(c) for c in out.columns])
 
 
-def risk_pipeline(learner: str = "logistic") -> Pipeline:
+def risk_estimator(learner: str = "logistic") -> Pipeline:
     """Impute, encode and assemble the features, then fit ``learner``.
 
     ``logistic`` (the default) needs few passes over the data; ``gbt`` trades
@@ -64,7 +64,7 @@ def risk_pipeline(learner: str = "logistic") -> Pipeline:
 
 def train_risk_model(train: DataFrame, model_path: str | None = None, learner: str = "logistic") -> PipelineModel:
     """Fit the pipeline on labelled rows; save it for reuse on streamed records."""
-    model = risk_pipeline(learner).fit(feature_frame(train).filter(F.col("label").isNotNull()))
+    model = risk_estimator(learner).fit(feature_frame(train).filter(F.col("label").isNotNull()))
     if model_path:
         model.write().overwrite().save(model_path)
     return model

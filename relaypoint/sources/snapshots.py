@@ -52,3 +52,28 @@ def first_polls(snapshots: DataFrame, max_polls: int | None) -> DataFrame:
     keys = snapshots.select("poll_id", "endpoint_id", "url", "requested_at")
     chosen = keys.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") <= max_polls).select("poll_id")
     return snapshots.join(chosen, "poll_id", "left_semi")
+
+
+def json_records(spark, bodies: DataFrame, schema=None, body: str = "body", staging: str | None = None) -> DataFrame:
+    """Expand JSON documents (arrays of records or lone objects) into rows.
+
+    With a ``schema`` (DDL of one record) the expansion is a projection:
+    each body is decoded as an array of records.  Without one, the bodies
+    are staged as text files under ``staging`` and read with Spark's JSON
+    reader, which infers one schema over all of them (fields sorted, mixed
+    integer and decimal widened to double) and expands root arrays.
+    """
+    if schema is not None:
+        arr = F.from_json(F.col(body), f"array<struct<{schema}>>")
+        one = F.from_json(F.col(body), f"struct<{schema}>")
+        first = F.ltrim(F.col(body)).startswith("[")
+        records = F.when(first, arr).otherwise(F.when(one.isNotNull(), F.array(one)))
+        return bodies.select(F.inline_outer(records)).dropna(how="all")
+    if staging is None:
+        from ..session import run_dir
+
+        staging = run_dir(spark, "json_bodies")
+    bodies.select(F.regexp_replace(F.col(body), "[\\r\\n]+", " ").alias("value")).filter(
+        F.col("value").isNotNull()
+    ).write.text(staging)
+    return spark.read.option("allowNonNumericNumbers", "true").json(staging)

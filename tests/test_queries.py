@@ -144,3 +144,48 @@ def test_field_shift_matches_python_line_split(spark, sf001):
             if n != 10:
                 want.append((r.file_path, i, n))
     assert got == sorted(want)
+
+
+def test_json_records_infers_and_expands(spark):
+    from relaypoint.sources.snapshots import json_records
+
+    # Made-up bodies: an array with mixed number forms, a lone object and an empty array.
+    bodies = spark.createDataFrame([('[{"z":1},{"z":2.5}]',), ('{"z":3}',), ("[]",)], "body string")
+    inferred = json_records(spark, bodies)
+    assert dict(inferred.dtypes)["z"] == "double"
+    assert sorted(r.z for r in inferred.collect()) == [1.0, 2.5, 3.0]
+    typed = json_records(spark, bodies, schema="z double")
+    assert sorted(r.z for r in typed.collect()) == [1.0, 2.5, 3.0]
+
+
+def test_live_producer_publishes_each_poll(spark):
+    from relaypoint.plans.producers import live_producer
+    from relaypoint.sources.topic import Topics
+
+    d = tempfile.mkdtemp(prefix="producer-test-")
+    # Made-up endpoint file served over file:// with two records.
+    with open(os.path.join(d, "records.json"), "w") as fh:
+        fh.write('[{"ID":1,"Name":"A","Diabetes":0},{"ID":2,"Name":"B"}]')
+    ep = spark.createDataFrame(
+        [(9, f"file://{d}/records.json", "health", "t", "keyed", ["ID", "Name"], "ID", None, 1, 3)],
+        "endpoint_id long, base_url string, record_type string, topic string, publish_mode string, "
+        "columns array<string>, key_field string, wrap_field string, interval_seconds int, max_polls int")
+    topics = Topics(path=os.path.join(d, "topic"))
+    live_producer(spark, ep, topics, interval_seconds=0.2)
+    out = topics.read_published(spark)
+    assert out.count() == 6
+    assert {r.value.decode() for r in out.collect()} == {'{"ID":1,"Name":"A"}', '{"ID":2,"Name":"B"}'}
+
+
+def test_projection_helpers(spark):
+    import pytest
+
+    from relaypoint.operators.project import flatten_struct, preview, project, select_nested
+
+    df = spark.createDataFrame([(1, (2.5, "x"))], "a int, s struct<f: double, g: string>")
+    assert flatten_struct(df, "s").columns == ["f", "g"]
+    assert tuple(select_nested(df, {"F": "s.f", "A": "a"}).first()) == (2.5, 1)
+    assert project(df, ["s", "a"]).columns == ["s", "a"]
+    with pytest.raises(ValueError):
+        project(df, ["missing"])
+    assert preview(spark, df, 1).count() == 1
