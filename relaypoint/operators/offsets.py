@@ -69,3 +69,33 @@ def covered_by(messages: DataFrame, ranges: DataFrame, range_keys, block: int =
     return j.filter((F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))).drop(
         "_block"
     )
+
+
+def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int, block_seconds: int = 86_400) -> DataFrame:
+    """Sessions per key: maximal runs of timestamps less than ``gap_seconds`` apart.
+
+    Returns ``key``, ``session_start``, ``session_end`` (last timestamp plus the
+    gap) and ``messages``.  Timestamps are cut into blocks of ``block_seconds``
+    so a hot key is spread over many tasks: each block finds its session breaks
+    with a window, and only the last timestamp and the break count of each block
+    cross block boundaries, through a small per-block table.
+    """
+    gap = gap_seconds * 1_000_000
+    b = events.select(F.col(key).alias("_k"), F.unix_micros(ts).alias("_t")).withColumn(
+        "_block", F.floor(F.col("_t") / (block_seconds * 1_000_000))
+    )
+    w = Window.partitionBy("_k", "_block").orderBy("_t")
+    inner = b.withColumn("_prev", F.lag("_t").over(w))
+    per_block = b.groupBy("_k", "_block").agg(F.max("_t").alias("_last"))
+    wb = Window.partitionBy("_k").orderBy("_block")
+    carry = per_block.select("_k", "_block", F.lag("_last").over(wb).alias("_carry"))
+    j = inner.join(carry, ["_k", "_block"], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    flagged = j.withColumn("_new", F.when(prev.isNull() | (F.col("_t") - prev >= gap), 1).otherwise(0))
+    flagged = flagged.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    breaks = flagged.groupBy("_k", "_block").agg(F.sum("_new").alias("_n"))
+    offsets = breaks.select("_k", "_block", (F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_off"))
+    numbered = flagged.join(offsets, ["_k", "_block"]).withColumn("_session", F.col("_off") + F.col("_run"))
+    s = numbered.groupBy("_k", "_session").agg(F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count("*").alias("messages"))
+    return s.select(F.col("_k").alias(key), F.timestamp_micros("_s").alias("session_start"),
+                    F.timestamp_micros(F.col("_e") + gap).alias("session_end"), "messages")

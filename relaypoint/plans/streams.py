@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.casts import utc_date
 from ..functions.json import decode_json_typed
+from ..operators.offsets import sessionize
 from ..schemas import HEALTH_TYPES
 from ..session import apply_json_settings, run_dir
 from ..sinks.landing import foreach_batch_sink, parquet_stream_sink
@@ -85,10 +86,13 @@ def stream_first_seen_ids(spark: SparkSession, data_dir: str, topics: Topics | N
                             ["ID", "first_seen", "topic", "partition", "offset"])
 
 
-def sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Activity sessions per key: runs of timestamps closer than ``gap``."""
-    g = events.groupBy("key_text", F.session_window("timestamp", gap).alias("s")).agg(F.count("*").alias("messages"))
-    return g.select("key_text", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "messages")
+def sessions(events: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Activity sessions per key: runs of timestamps closer than ``gap_seconds``.
+
+    Split by day blocks, so a key holding a large share of the messages is
+    spread over many tasks.
+    """
+    return sessionize(events, "key_text", "timestamp", gap_seconds)
 
 
 def stream_session_activity(spark: SparkSession, data_dir: str, topics: Topics | None = None) -> DataFrame:

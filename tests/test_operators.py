@@ -84,3 +84,36 @@ def test_json_pages_round_trip(spark):
         assert len(recs) == (1000 if p.page < 2 else 500)
         back += [(r["ID"], r.get("Name"), r["Age"]) for r in recs]
     assert back == sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or "", r[2]))
+
+
+def test_block_split_sessions_match_brute_force(spark):
+    from relaypoint.operators.offsets import sessionize
+
+    rnd = random.Random(11)
+    # Made-up activity: one hot key and a few quiet ones, with gaps around the 30-minute edge.
+    rows, t = [], {}
+    for _ in range(600):
+        k = "hot" if rnd.random() < 0.6 else rnd.choice(["a", "b", "c"])
+        t[k] = t.get(k, 1_700_000_000) + rnd.choice([5, 60, 1799, 1800, 1801, 4000, 90_000])
+        rows.append((k, t[k]))
+    df = spark.createDataFrame(rows, "k string, s long").select("k", F.timestamp_seconds("s").alias("ts"))
+    got = sorted(tuple(r) for r in sessionize(df, "k", "ts", 1800, block_seconds=3600).collect())
+    import datetime
+
+    want = []
+    for k in {r[0] for r in rows}:
+        ts = sorted(s for kk, s in rows if kk == k)
+        start = prev = ts[0]
+        n = 1
+        for s in ts[1:]:
+            if s - prev < 1800:
+                n += 1
+            else:
+                want.append((k, start, prev + 1800, n))
+                start, n = s, 1
+            prev = s
+        want.append((k, start, prev + 1800, n))
+
+    got_utc = sorted((k, a.replace(tzinfo=None), b.replace(tzinfo=None), n) for k, a, b, n in got)
+    assert [(k, int((a - datetime.datetime(1970, 1, 1)).total_seconds()), int((b - datetime.datetime(1970, 1, 1)).total_seconds()), n)
+            for k, a, b, n in got_utc] == sorted(want)
