@@ -189,3 +189,23 @@ def test_projection_helpers(spark):
     with pytest.raises(ValueError):
         project(df, ["missing"])
     assert preview(spark, df, 1).count() == 1
+
+
+def test_csv_to_table_overwrites_and_refuses_overlap(spark):
+    import pytest
+
+    d = tempfile.mkdtemp(prefix="csv-table-test-")
+    src = os.path.join(d, "export")
+    # Made-up health rows: a decimal age, a padded name with a comma, a null and an empty text.
+    rows = [("62.0", "36.39", "85", "0", "Female", "6.6", "0", "0", "1", " Doe, Jo ", "never"),
+            ("0.5", None, "x", "1", "", "7", "1", "0", "2", None, "")]
+    cols = ["Age", "BMI", "BloodGlucose_Level", "Diabetes", "Gender", "HbA1c_Level", "Heart_Disease",
+            "Hypertension", "ID", "Name", "Smoking_History"]
+    exports.write_csv(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)), src, single_file=True)
+    with pytest.raises(ValueError):
+        exports.csv_to_table(spark, src, "health_overlap", src + "/table")
+    loc = os.path.join(d, "table")
+    exports.csv_to_table(spark, src, "health_loaded", loc)
+    t = exports.csv_to_table(spark, src, "health_loaded", loc)
+    got = sorted(tuple(r) for r in t.select("Age", "BloodGlucose_Level", "ID", "Name", "Gender", "Smoking_History").collect())
+    assert got == [(0, None, 2, None, "", ""), (62, 85, 1, " Doe, Jo ", "Female", "never")]
