@@ -182,7 +182,7 @@ def staff_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return connected_components(memberships, s.select("ID"))
 
 
-# Reference SQL (DuckDB) for the source analytics, over views named after the tables.
+# The same results stated in DuckDB SQL, for the source analytics, over views named after the tables.
 
 PREVALENCE_BY_SMOKING_AND_AGE_SQL = """
 WITH h AS (SELECT DISTINCT * FROM health_records)

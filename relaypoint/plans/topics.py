@@ -397,7 +397,7 @@ def source_labels(health: DataFrame) -> DataFrame:
     return g.select("ID", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("Diabetes"))
 
 
-# Reference SQL (DuckDB) for the topic analytics, over views named after the tables.
+# The same results stated in DuckDB SQL, for the topic analytics, over views named after the tables.
 
 HOURLY_VOLUME_SQL = """
 SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS messages,

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force or held-out quality."""
+"""Queries without DuckDB SQL, checked against brute force or held-out quality."""
 
 import json
 import os
