@@ -209,3 +209,59 @@ def test_csv_to_table_overwrites_and_refuses_overlap(spark):
     t = exports.csv_to_table(spark, src, "health_loaded", loc)
     got = sorted(tuple(r) for r in t.select("Age", "BloodGlucose_Level", "ID", "Name", "Gender", "Smoking_History").collect())
     assert got == [(0, None, 2, None, "", ""), (62, 85, 1, " Doe, Jo ", "Female", "never")]
+
+
+def test_staff_validation_matches_python_rules(spark, odd):
+    import datetime
+    import re
+
+    def email_ok(e):
+        if e is None or re.search(r"\s", e) or e.count("@") != 1:
+            return False
+        local, domain = e.split("@")
+        labels = domain.split(".")
+        return bool(local) and len(labels) >= 2 and all(labels)
+
+    def dob_ok(d):
+        if d is None:
+            return False
+        m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4})", d) or re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})", d)
+        if not m:
+            return False
+        a, b, c = (int(x) for x in m.groups())
+        y, mo, da = (c, a, b) if "/" in d else (a, b, c)
+        try:
+            datetime.date(y, mo, da)
+            return True
+        except ValueError:
+            return False
+
+    want = []
+    for r in table(spark, odd, "staff_records").collect():
+        failed = [name for name, ok in (("dob", dob_ok(r.DOB)), ("email", email_ok(r.email)),
+                                        ("name", r.name is not None and r.name.strip() != ""),
+                                        ("salary", r.salary is not None and r.salary > 0)) if not ok]
+        if failed:
+            want.append((r.ID, tuple(failed)))
+    got = [(r.ID, tuple(r.failed)) for r in sources.staff_record_validation(spark, odd).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_staff_table_stream_restart_adds_no_rows(spark):
+    from relaypoint.plans.consumers import topic_to_table
+    from relaypoint.schemas import MESSAGE_SCHEMA, STAFF_FIELDS
+    from relaypoint.sources.topic import Topics
+
+    d = tempfile.mkdtemp(prefix="staff-table-test-")
+    topics = Topics(path=os.path.join(d, "topic"))
+    # Made-up staff messages, one of them not JSON.
+    vals = [b'{"ID":1,"name":"A","salary":10}', b'{"ID":2,"dept":"X"}', b"oops"]
+    rows = [(None, v, "records-main", 0, i, None, 0) for i, v in enumerate(vals)]
+    topics.append(spark.createDataFrame(rows, MESSAGE_SCHEMA).withColumn("timestamp", F.current_timestamp()))
+    base = os.path.join(d, "job")
+    first = topic_to_table(spark, topics, "records-main", STAFF_FIELDS, "staff_t", base=base)
+    assert first.count() == 3
+    again = topic_to_table(spark, topics, "records-main", STAFF_FIELDS, "staff_t", base=base)
+    assert again.count() == 3
+    assert sorted(((r.ID, r.salary) for r in again.collect()), key=repr) == sorted(
+        [("1", "10"), ("2", None), (None, None)], key=repr)
