@@ -265,3 +265,98 @@ def test_staff_table_stream_restart_adds_no_rows(spark):
     assert again.count() == 3
     assert sorted(((r.ID, r.salary) for r in again.collect()), key=repr) == sorted(
         [("1", "10"), ("2", None), (None, None)], key=repr)
+
+
+def test_poll_latency_percentiles_are_nearest_rank(spark, sf001):
+    import math
+
+    from relaypoint.plans import polls
+
+    got = {r.endpoint_id: (r.elapsed_p50_ms, r.elapsed_p95_ms) for r in polls.poll_health_summary(spark, sf001).collect()}
+    s = table(spark, sf001, "api_snapshots").toPandas()
+    for ep, g in s.groupby("endpoint_id"):
+        vals = sorted(int(v) for v in g["elapsed_ms"].dropna())
+        want = tuple(vals[max(1, math.ceil(q * len(vals))) - 1] if vals else None for q in (0.5, 0.95))
+        assert got[ep] == want
+
+
+def _counted_docs(spark, data_dir):
+    """(poll_id, url, requested_at, elements) of counted polls, parsed with Python's json."""
+    out = []
+    for r in table(spark, data_dir, "api_snapshots").collect():
+        if r.status_code != 200 or r.body is None:
+            continue
+        try:
+            doc = json.loads(r.body)
+        except ValueError:
+            continue
+        if isinstance(doc, dict):
+            doc = [doc]
+        if isinstance(doc, list):
+            out.append((r.poll_id, r.url, r.requested_at, doc))
+    return out
+
+
+def test_schema_inference_matches_python(spark, sf001):
+    from relaypoint.plans import polls
+
+    def kind(v):
+        if v is None:
+            return "null"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, int):
+            return "integer"
+        if isinstance(v, float):
+            return "decimal"
+        if isinstance(v, str):
+            return "string"
+        return "nested"
+
+    want = {}
+    for poll_id, _, _, elements in _counted_docs(spark, sf001):
+        seen = {}
+        for e in elements:
+            if isinstance(e, dict):
+                for k, v in e.items():
+                    seen.setdefault(k, set()).add(kind(v))
+        for k, kinds in seen.items():
+            kinds = kinds - {"null"}
+            if not kinds:
+                t = "string"
+            elif kinds == {"integer"}:
+                t = "bigint"
+            elif kinds <= {"integer", "decimal"}:
+                t = "double"
+            elif kinds == {"boolean"}:
+                t = "boolean"
+            else:
+                t = "string"
+            want[(poll_id, k)] = t
+    got = {(r.poll_id, r.field): r.inferred_type for r in polls.schema_inference_per_poll(spark, sf001).collect()}
+    assert got == want
+
+
+def test_change_capture_matches_python(spark, sf001):
+    from relaypoint.plans import polls
+
+    by_url = {}
+    for poll_id, url, at, elements in _counted_docs(spark, sf001):
+        by_url.setdefault(url, []).append((at, poll_id, elements))
+    want = set()
+    for url, seq in by_url.items():
+        prev = None
+        for at, poll_id, elements in sorted(seq, key=lambda x: (x[0], x[1])):
+            cur = {}
+            for e in elements:
+                if isinstance(e, dict) and isinstance(e.get("ID"), int) and not isinstance(e.get("ID"), bool):
+                    cur[e["ID"]] = json.dumps(e, sort_keys=True)
+            if prev is None:
+                want |= {(url, poll_id, i, "insert") for i in cur}
+            else:
+                want |= {(url, poll_id, i, "insert") for i in cur.keys() - prev.keys()}
+                want |= {(url, poll_id, i, "delete") for i in prev.keys() - cur.keys()}
+                want |= {(url, poll_id, i, "update") for i in cur.keys() & prev.keys() if cur[i] != prev[i]}
+            prev = cur
+    got = {tuple(r) for r in polls.snapshot_change_capture(spark, sf001).collect()}
+    assert got == want
