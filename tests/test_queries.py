@@ -360,3 +360,70 @@ def test_change_capture_matches_python(spark, sf001):
             prev = cur
     got = {tuple(r) for r in polls.snapshot_change_capture(spark, sf001).collect()}
     assert got == want
+
+
+def _loads(value):
+    if value is None:
+        return None, False
+    try:
+        return json.loads(bytes(value).decode("utf-8")), True
+    except (ValueError, UnicodeDecodeError):
+        return None, False
+
+
+def _is_int(v):
+    return isinstance(v, int) and not isinstance(v, bool)
+
+
+def test_record_routing_matches_python(spark, sf001):
+    staff_only = {"DOB", "dept", "email", "jobtitle", "salary"}
+    health_only = {"Age", "BMI", "BloodGlucose_Level", "HbA1c_Level", "Name", "Smoking_History"}
+    want = {}
+    for r in table(spark, sf001, "topic_messages").filter("topic = 'records-main'").collect():
+        doc, ok = _loads(r.value)
+        if ok and isinstance(doc, dict) and set(doc) == {"response"}:
+            t = "wrapped"
+        elif ok and isinstance(doc, list):
+            t = "raw_array"
+        elif ok and isinstance(doc, dict) and _is_int(doc.get("ID")) and staff_only & set(doc):
+            t = "staff"
+        elif ok and isinstance(doc, dict) and _is_int(doc.get("ID")) and health_only & set(doc):
+            t = "health"
+        else:
+            t = "invalid"
+        want[(r.partition, r.offset)] = t
+    got = {(r.partition, r.offset): r.record_type for r in topics.route_mixed_topic_by_record_type(spark, sf001).collect()}
+    assert got == want
+
+
+def test_unwrapped_records_match_python(spark, sf001):
+    import math
+
+    types = {"Age": float, "BMI": float, "HbA1c_Level": float, "BloodGlucose_Level": int, "Diabetes": int,
+             "Heart_Disease": int, "Hypertension": int, "ID": int, "Gender": str, "Name": str, "Smoking_History": str}
+
+    def typed(e, f):
+        v = e.get(f)
+        t = types[f]
+        if t is float:
+            return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) and math.isfinite(v) else None
+        if t is int:
+            return v if _is_int(v) else None
+        return v if isinstance(v, str) else None
+
+    want = []
+    for r in table(spark, sf001, "topic_messages").filter("topic = 'records-main'").collect():
+        doc, ok = _loads(r.value)
+        if not ok:
+            continue
+        if isinstance(doc, dict) and set(doc) == {"response"} and isinstance(doc["response"], dict):
+            elements = [(0, doc["response"])]
+        elif isinstance(doc, list):
+            elements = [(i, e) for i, e in enumerate(doc) if isinstance(e, dict)]
+        else:
+            continue
+        for i, e in elements:
+            want.append((r.partition, r.offset, i) + tuple(typed(e, f) for f in types))
+    cols = ["partition", "offset", "element_no"] + list(types)
+    got = [tuple(r) for r in topics.unwrap_wrapped_and_raw_messages(spark, sf001).select(*cols).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
