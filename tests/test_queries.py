@@ -427,3 +427,83 @@ def test_unwrapped_records_match_python(spark, sf001):
     cols = ["partition", "offset", "element_no"] + list(types)
     got = [tuple(r) for r in topics.unwrap_wrapped_and_raw_messages(spark, sf001).select(*cols).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _json_kind(v):
+    import math
+
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "nan" if not math.isfinite(v) else "decimal"
+    if isinstance(v, str):
+        return "string"
+    return "array" if isinstance(v, list) else "object"
+
+
+def test_quarantine_reasons_match_python(spark, sf001):
+    want = {}
+    for r in table(spark, sf001, "topic_messages").filter("topic in ('vitals-minutely', 'vitals-once')").collect():
+        v = r.value
+        if v is None:
+            reason = "null_value"
+        elif len(v) == 0:
+            reason = "empty"
+        else:
+            try:
+                text = bytes(v).decode("utf-8")
+            except UnicodeDecodeError:
+                text = None
+            if text is None:
+                reason = "not_utf8"
+            else:
+                try:
+                    doc = json.loads(text)
+                    reason = None if isinstance(doc, dict) else "not_object"
+                except ValueError:
+                    reason = "not_json"
+        if reason:
+            want[(r.topic, r.partition, r.offset)] = reason
+    got = {(r.topic, r.partition, r.offset): r.reason for r in topics.quarantine_undecodable_messages(spark, sf001).collect()}
+    assert got == want
+
+
+def test_typed_validation_and_drift_match_python(spark, sf001):
+    number, integer = {"Age", "BMI", "HbA1c_Level"}, {"BloodGlucose_Level", "Heart_Disease", "Hypertension", "ID"}
+    fields = sorted(["Age", "BMI", "BloodGlucose_Level", "Gender", "HbA1c_Level", "Heart_Disease", "Hypertension",
+                     "ID", "Name", "Smoking_History"])
+    failures, drift = {}, {}
+    for r in table(spark, sf001, "topic_messages").collect():
+        doc, ok = _loads(r.value)
+        if not ok or not isinstance(doc, dict):
+            continue
+        for k, v in doc.items():
+            d = drift.setdefault((r.topic, k), [0, set()])
+            d[0] += 1
+            d[1].add(_json_kind(v))
+        if r.topic == "records-main":
+            continue
+        bad = []
+        for f in fields:
+            k = _json_kind(doc[f]) if f in doc else None
+            present = k is not None and k != "null"
+            if f in number:
+                fail = present and k not in ("integer", "decimal")
+            elif f in integer:
+                fail = present and k != "integer"
+            else:
+                fail = present and k != "string"
+            if f == "ID" and not present:
+                fail = True
+            if fail:
+                bad.append(f)
+        if bad:
+            failures[(r.topic, r.partition, r.offset)] = bad
+    got = {(r.topic, r.partition, r.offset): list(r.failed_fields) for r in topics.health_typed_validation(spark, sf001).collect()}
+    assert got == failures
+    got_drift = {(r.topic, r.field): [r.messages, set(r.json_types)] for r in topics.schema_drift_by_topic(spark, sf001).collect()}
+    assert got_drift == {k: [v[0], v[1]] for k, v in drift.items()}
