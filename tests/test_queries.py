@@ -507,3 +507,50 @@ def test_typed_validation_and_drift_match_python(spark, sf001):
     assert got == failures
     got_drift = {(r.topic, r.field): [r.messages, set(r.json_types)] for r in topics.schema_drift_by_topic(spark, sf001).collect()}
     assert got_drift == {k: [v[0], v[1]] for k, v in drift.items()}
+
+
+def _as_text(v):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, (dict, list)):
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return v.text
+
+
+class _Num:
+    def __init__(self, text):
+        self.text = text
+
+
+def _float_text(s):
+    v = float(s)
+    return _Num("NaN" if v != v else ("Infinity" if v == float("inf") else ("-Infinity" if v == float("-inf") else repr(v))))
+
+
+def _decode_strings(value, fields):
+    if value is None:
+        return tuple([None] * len(fields))
+    try:
+        doc = json.loads(bytes(value).decode("utf-8"), parse_int=_Num, parse_float=_float_text,
+                         parse_constant=_float_text)
+    except (ValueError, UnicodeDecodeError):
+        return tuple([None] * len(fields))
+    if not isinstance(doc, dict):
+        return tuple([None] * len(fields))
+    return tuple(_as_text(doc.get(f)) for f in fields)
+
+
+def test_text_decode_consumers_match_python(spark, sf001):
+    from relaypoint.plans import consumers
+    from relaypoint.schemas import HEALTH_FIELDS, STAFF_FIELDS
+
+    for topic, fields, fn in (("vitals-minutely", HEALTH_FIELDS, consumers.topic_to_csv_vitals_strings),
+                              ("records-main", STAFF_FIELDS, consumers.topic_to_csv_staff_strings)):
+        want = sorted(((r.partition, r.offset) + _decode_strings(r.value, fields)
+                       for r in table(spark, sf001, "topic_messages").filter(F.col("topic") == topic).collect()), key=repr)
+        got = sorted((tuple(r) for r in fn(spark, sf001).collect()), key=repr)
+        assert got == want
