@@ -554,3 +554,29 @@ def test_text_decode_consumers_match_python(spark, sf001):
                        for r in table(spark, sf001, "topic_messages").filter(F.col("topic") == topic).collect()), key=repr)
         got = sorted((tuple(r) for r in fn(spark, sf001).collect()), key=repr)
         assert got == want
+
+
+def test_current_state_matches_python(spark, odd):
+    import math
+
+    fields = {"Age": float, "BMI": float, "BloodGlucose_Level": int, "Gender": str, "HbA1c_Level": float,
+              "Heart_Disease": int, "Hypertension": int, "Name": str, "Smoking_History": str}
+
+    def typed(v, t):
+        if t is float:
+            return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) and math.isfinite(v) else None
+        if t is int:
+            return v if _is_int(v) else None
+        return v if isinstance(v, str) else None
+
+    best = {}
+    for r in table(spark, odd, "topic_messages").filter("topic in ('vitals-minutely', 'vitals-once')").collect():
+        doc, ok = _loads(r.value)
+        if not ok or not isinstance(doc, dict) or not _is_int(doc.get("ID")) or abs(doc["ID"]) >= 2**63:
+            continue
+        order = (r.timestamp, r.offset, r.partition, r.topic)
+        if doc["ID"] not in best or order > best[doc["ID"]][0]:
+            best[doc["ID"]] = (order, tuple(typed(doc.get(f), t) for f, t in fields.items()))
+    want = sorted(((i,) + v + (o[0], o[3], o[2], o[1]) for i, (o, v) in best.items()), key=repr)
+    got = sorted((tuple(r) for r in topics.health_current_state_upsert(spark, odd).collect()), key=repr)
+    assert got == want
