@@ -580,3 +580,30 @@ def test_current_state_matches_python(spark, odd):
     want = sorted(((i,) + v + (o[0], o[3], o[2], o[1]) for i, (o, v) in best.items()), key=repr)
     got = sorted((tuple(r) for r in topics.health_current_state_upsert(spark, odd).collect()), key=repr)
     assert got == want
+
+
+def test_truncating_consumer_matches_python(spark, sf001):
+    import math
+
+    from relaypoint.plans import consumers
+    from relaypoint.schemas import HEALTH_FIELDS
+
+    def trunc(v):
+        if not isinstance(v, (int, float)) or isinstance(v, bool):
+            return None
+        f = float(np.float32(v))
+        if not math.isfinite(f) or not (-2**31 <= math.trunc(f) < 2**31):
+            return None
+        return math.trunc(f)
+
+    want = []
+    for r in table(spark, sf001, "topic_messages").filter("topic = 'vitals-minutely'").collect():
+        text = _decode_strings(r.value, HEALTH_FIELDS)
+        doc, ok = _loads(r.value)
+        doc = doc if ok and isinstance(doc, dict) else {}
+        row = []
+        for f, t in zip(HEALTH_FIELDS, text):
+            row.append(trunc(doc.get(f)) if f in ("Age", "BMI", "HbA1c_Level") else t)
+        want.append((r.partition, r.offset) + tuple(row))
+    got = [tuple(r) for r in consumers.topic_to_csv_vitals_truncated(spark, sf001).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
