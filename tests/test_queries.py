@@ -607,3 +607,17 @@ def test_truncating_consumer_matches_python(spark, sf001):
         want.append((r.partition, r.offset) + tuple(row))
     got = [tuple(r) for r in consumers.topic_to_csv_vitals_truncated(spark, sf001).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_key_mismatch_matches_python(spark, sf001):
+    want = set()
+    for r in table(spark, sf001, "topic_messages").filter("key is not null").collect():
+        doc, ok = _loads(r.value)
+        if not ok or not isinstance(doc, dict):
+            continue
+        value_id = _decode_strings(r.value, ["ID"])[0]
+        key_text = bytes(r.key).decode("utf-8", "replace")
+        if value_id is None or value_id != key_text:
+            want.add((r.topic, r.partition, r.offset, key_text, value_id))
+    got = {tuple(r) for r in topics.key_value_id_mismatch(spark, sf001).collect()}
+    assert got == want
