@@ -1,10 +1,10 @@
 """Connected components over shared attributes, without emitting pairs.
 
 Each ID belongs to groups (one per shared email, one per shared name and date
-of birth).  Labels start as the ID itself; every round each group takes the
-smallest label of its members and every member takes the smallest label of its
-groups.  Rounds stop when no label changes, which takes about as many rounds as
-the longest chain.  Each round's labels are checkpointed to cut the lineage.
+of birth).  Every round, each component hooks onto the smallest component that
+it shares a group with; following those hooks several steps at once keeps the
+rounds few, also for long chains.  Components then stand in for their members,
+so the memberships shrink from round to round.  It ends when nothing hooks.
 """
 
 from __future__ import annotations
@@ -14,26 +14,34 @@ from pyspark.sql import functions as F
 
 
 def connected_components(memberships: DataFrame, nodes: DataFrame, node: str = "ID",
-                         group: str = "group_key", max_rounds: int = 100) -> DataFrame:
+                         group: str = "group_key") -> DataFrame:
     """``(node, cluster_id)``: the smallest node of each component.
 
     ``memberships`` has one row per node and group it belongs to; ``nodes``
     lists every node, including those in no group.
     """
-    m = memberships.select(node, group).distinct().checkpoint()
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        group_min = m.join(labels, node).groupBy(group).agg(F.min("label").alias("_g"))
-        node_min = m.join(group_min, group).groupBy(node).agg(F.min("_g").alias("_m"))
-        updated = (
-            labels.join(node_min, node, "left")
-            .select(node, F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"))
+    shared = memberships.select(F.col(node).alias("_label"), F.col(group).alias("_group")).distinct().checkpoint()
+    labels = nodes.select(node).distinct().withColumn("_label", F.col(node))
+    while True:
+        lowest = shared.groupBy("_group").agg(F.min("_label").alias("_low"))
+        hooks = shared.join(lowest, "_group").groupBy("_label").agg(F.min("_low").alias("_to")).checkpoint()
+        if hooks.filter("_to < _label").isEmpty():
+            return labels.select(node, F.col("_label").alias("cluster_id"))
+        for _ in range(3):
+            onward = hooks.select(F.col("_label").alias("_to"), F.col("_to").alias("_next"))
+            hooks = hooks.join(onward, "_to").select("_label", F.col("_next").alias("_to"))
+        hooks = hooks.checkpoint()
+        labels = (
+            labels.join(hooks, "_label", "left")
+            .select(node, F.coalesce("_to", "_label").alias("_label"))
             .checkpoint()
         )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), node).filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "cluster_id")
+        shared = shared.join(hooks, "_label").select(F.col("_to").alias("_label"), "_group").distinct().checkpoint()
+
+
+def linked_components(links: DataFrame, nodes: DataFrame, node: str, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, cluster_id)`` for links ``(a, b)`` between nodes: all that link to one ``b`` share its group."""
+    memberships = links.select(F.col(a).alias(node), F.col(b).alias("_hub")).unionByName(
+        links.select(F.col(b).alias(node), F.col(b).alias("_hub"))
+    )
+    return connected_components(memberships, nodes, node, "_hub")
