@@ -43,3 +43,8 @@ def per_batch(df: DataFrame, make, schema: str, *args) -> DataFrame:
             yield work(batch)
 
     return df.mapInArrow(run, schema)
+
+
+def join_small(big: DataFrame, small: DataFrame, key, how: str = "inner", broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Join with ``small``, already written to disk: sent to every task only if it has few rows, else shuffled."""
+    return big.join(F.broadcast(small) if small.count() <= broadcast_rows else small, key, how)
