@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from ..session import run_dir
 
 # Blank, tab, line feed, vertical tab, form feed, carriage return: what separates words.
 BLANKS = " \t\n\x0b\f\r"
+# Words of lower-case UTF-8: ASCII letters and digits, and everything beyond ASCII.
+WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
 def words(text: Column) -> Column:

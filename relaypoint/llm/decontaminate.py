@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.common import table
-from .common import per_batch, without
+from .common import WORD_BYTES, per_batch, without
 
 WINDOW = 13
 # Words of benchmark text that are searched for at once; more are searched in further passes.
 BLOCK_WORDS = 2_000_000
 SAMPLE_EVERY = 16
-# The same words in lower-case UTF-8 bytes and in text: ASCII letters and digits, and everything beyond ASCII.
-WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
+# What WORD_BYTES finds, in text that is neither encoded nor in lower case.
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
