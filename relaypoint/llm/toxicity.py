@@ -20,10 +20,13 @@ from .common import WORD_BYTES, per_batch, stage
 # Categories in chain order, and the condition on a row of labels that makes it an example.
 CATEGORIES = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 # Labelled documents to learn from at most: those with the smallest hashes.
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 10_000
 FEATURES = 2000
 FOLDS = 3
 STEPS = 300
+RATE = 0.5
+# Price of a word's weight, per positive example.
+PRICE = 0.06
 
 
 def text_words(text: str | None) -> set[bytes]:
@@ -63,13 +66,20 @@ class Examples:
 
         rate = min(max(target.mean() if len(target) else 0.0, 1e-6), 1 - 1e-6)
         weights, beside, bias = np.zeros(len(chosen)), np.zeros(extra.shape[1]), float(np.log(rate / (1 - rate)))
-        state = [np.full_like(weights, 1e-8), np.full_like(beside, 1e-8), 1e-8]
-        for _ in range(STEPS if len(rows) else 0):
-            score = np.bincount(owner, weights[word], len(rows)) + extra @ beside + bias
-            error = sigmoid(score) - target
-            slopes = [np.bincount(word, error[owner], len(chosen)) + 0.1 * weights, extra.T @ error + 0.1 * beside, error.sum()]
-            state = [s + g * g for s, g in zip(state, slopes)]
-            weights, beside, bias = (p - 0.5 * g / np.sqrt(s) for p, g, s in zip((weights, beside, bias), slopes, state))
+        # First find the few words that matter, at a price per weight; words that copies of one text share add
+        # little to others and get none.  Then fit the weights of those few freely.
+        used = np.ones(len(chosen))
+        for price in (PRICE * target.sum(), 0.0) if len(rows) else ():
+            state = [np.full_like(weights, 1e-8), np.full_like(beside, 1e-8), 1e-8]
+            for _ in range(STEPS):
+                error = sigmoid(np.bincount(owner, weights[word], len(rows)) + extra @ beside + bias) - target
+                slopes = [used * (np.bincount(word, error[owner], len(chosen)) + 0.1 * weights),
+                          extra.T @ error + 0.1 * beside, error.sum()]
+                state = [s + g * g for s, g in zip(state, slopes)]
+                weights, beside, bias = (
+                    p - RATE * g / np.sqrt(s) for p, g, s in zip((weights, beside, bias), slopes, state))
+                weights = np.sign(weights) * np.maximum(np.abs(weights) - RATE * price / np.sqrt(state[0]), 0)
+            used = (weights != 0).astype(float)
         return chosen, weights, beside, float(bias)
 
     def predict(self, model: tuple, rows: np.ndarray, extra: np.ndarray) -> np.ndarray:
