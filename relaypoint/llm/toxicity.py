@@ -123,7 +123,9 @@ def learn(examples: DataFrame, categories: list[str]) -> list[dict]:
         known = np.concatenate(targets).astype(np.float64) if targets else np.zeros((0, len(categories)))
         yield pa.RecordBatch.from_pydict({"model": [json.dumps(train_chain(seen, known))]})
 
-    return json.loads(examples.select("text", *categories).coalesce(1).mapInArrow(run, "model string").first()["model"])
+    trained = examples.select("text", *categories).coalesce(1).mapInArrow(run, "model string").first()
+    # Without examples there may be no task at all.
+    return json.loads(trained["model"]) if trained else train_chain(Examples(), np.zeros((0, len(categories))))
 
 
 def classifier(models: list[dict]):
