@@ -22,6 +22,11 @@ KINDS = ["array", "boolean", "decimal", "integer", "nan", "null", "object", "str
 _NON_FINITE_TEXT = ['"NaN"', '"Infinity"', '"-Infinity"']
 
 
+# Single quotes are not JSON.  Naming an option also makes Spark keep one parse
+# for all fields of a document; without options it splits the parse by field.
+PARSE_ONCE = {"allowSingleQuotes": "false"}
+
+
 def payload_text(binary: Column) -> Column:
     """Message bytes read as UTF-8 text."""
     return binary.cast("string")
@@ -141,7 +146,7 @@ def decode_json_strings(text: Column, fields) -> Column:
     of nulls, which is kept.
     """
     schema = "struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">"
-    decoded = F.from_json(text, schema)
+    decoded = F.from_json(text, schema, PARSE_ONCE)
     return F.struct(*[_fix_non_finite(decoded[f]).alias(f) for f in fields])
 
 
@@ -155,7 +160,7 @@ def decode_json_typed(text: Column, types: dict) -> Column:
     parts = []
     for name, typ in types.items():
         parts.append(f"`{name}`: {'variant' if typ == 'string' else typ}")
-    decoded = F.from_json(text, "struct<" + ", ".join(parts) + ">")
+    decoded = F.from_json(text, "struct<" + ", ".join(parts) + ">", PARSE_ONCE)
     out = []
     for name, typ in types.items():
         c = decoded[name]
@@ -174,7 +179,7 @@ def decode_json_floats(text: Column, float_fields, text_fields, order) -> Column
     field alone, and NaN stays NaN.
     """
     parts = [f"`{f}`: {'float' if f in float_fields else 'string'}" for f in order]
-    decoded = F.from_json(text, "struct<" + ", ".join(parts) + ">")
+    decoded = F.from_json(text, "struct<" + ", ".join(parts) + ">", PARSE_ONCE)
     out = []
     for f in order:
         c = decoded[f]
