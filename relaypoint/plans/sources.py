@@ -121,9 +121,9 @@ def top_salaries_per_dept(spark: SparkSession, data_dir: str, k: int = 3) -> Dat
     return ranked.select("dept", F.col("rank").cast("int"), "ID", "name", "salary")
 
 
-_EMAIL = r"^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+$"
-_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_EMAIL = r"^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+\z"
+_MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def parse_dob(dob):

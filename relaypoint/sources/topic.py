@@ -43,7 +43,6 @@ class Topics:
     kafka: dict = field(default_factory=dict)
     max_files_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
-    spread: bool = True
 
     def _kafka_reader(self, reader, topics, starting):
         r = reader.format("kafka").options(**self.kafka)
@@ -54,12 +53,10 @@ class Topics:
         """All messages of the topics as a batch DataFrame."""
         if self.kafka:
             r = self._kafka_reader(spark.read, topics, "earliest")
-            if self.spread:
-                r = r.option("minPartitions", spark.sparkContext.defaultParallelism)
             return r.load()
         df = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
         df = df.filter(F.col("topic").isin(list(topics))) if topics else df
-        return spread(df) if self.spread else df
+        return df
 
     def stream(self, spark: SparkSession, topics=None, starting: str = "earliest") -> DataFrame:
         """The topics as a streaming DataFrame, from the earliest offset.
@@ -71,19 +68,12 @@ class Topics:
             r = self._kafka_reader(spark.readStream, topics, starting)
             if self.max_offsets_per_trigger:
                 r = r.option("maxOffsetsPerTrigger", self.max_offsets_per_trigger)
-            if self.spread:
-                r = r.option("minPartitions", spark.sparkContext.defaultParallelism)
             return r.load()
         r = spark.readStream.schema(MESSAGE_SCHEMA)
         if self.max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        path = _stream_path(self.path)
-        df = r.parquet(path)
+        df = r.parquet(_stream_path(self.path))
         df = df.filter(F.col("topic").isin(list(topics))) if topics else df
-        if self.spread and path != self.path:
-            # A single recorded file arrives as one task per batch; spread the
-            # decoding over the cluster.  Folders already split by file.
-            df = df.repartition(spark.sparkContext.defaultParallelism)
         return df
 
     def append(self, messages: DataFrame) -> None:
@@ -106,17 +96,6 @@ class Topics:
         return spark.read.parquet(self.path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow scan over the cluster before per-row work.
-
-    A scan with fewer partitions than the cluster's parallelism (one small file,
-    one row group) is repartitioned round-robin; wider scans are left alone, so
-    large inputs are never shuffled for this.
-    """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
-
-
 def topic_files(path: str):
     """Local files of a folder binding (for tests and tools)."""
     return sorted(_glob.glob(os.path.join(local_path(path), "*.parquet")))
