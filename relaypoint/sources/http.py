@@ -79,7 +79,8 @@ def http_poll(spark: SparkSession, endpoints: DataFrame, on_poll, interval_secon
     A ``rate-micro-batch`` source emits one tick per micro-batch; each batch
     fetches every endpoint again and passes the whole snapshot, with its
     ``poll_no``, to ``on_poll(df, poll_no)`` (for example to publish it).
-    Returns the streaming query; a bounded run stops after its last poll.
+    Returns the streaming query; a bounded run stops after its last poll, and
+    raises what a failed poll raised.
     """
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
 
@@ -101,5 +102,8 @@ def http_poll(spark: SparkSession, endpoints: DataFrame, on_poll, interval_secon
             if q.exception():
                 break
             time.sleep(min(interval_seconds, 0.5))
+        failure = q.exception()
         q.stop()
+        if failure:
+            raise failure
     return q

@@ -46,8 +46,8 @@ class Topics:
 
     def _kafka_reader(self, reader, topics, starting):
         r = reader.format("kafka").options(**self.kafka)
-        r = r.option("subscribe", ",".join(topics)).option("startingOffsets", starting)
-        return r
+        r = r.option("subscribe", ",".join(topics)) if topics else r.option("subscribePattern", ".*")
+        return r.option("startingOffsets", starting)
 
     def read(self, spark: SparkSession, topics=None) -> DataFrame:
         """All messages of the topics as a batch DataFrame."""

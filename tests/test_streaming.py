@@ -80,3 +80,18 @@ def test_stream_upsert_equals_batch_upsert(spark, sf001):
     streamed = stream_upsert_health_state(spark, sf001, topics=small)
     batch = latest_health_state(health_updates(recorded_topics(sf001).read(spark, HEALTH_TOPICS)))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_bounded_poll_raises_what_publishing_raised(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from relaypoint.sources.http import http_poll
+
+    def refuse(snapshot, poll_no):
+        raise ValueError("topic is closed")
+
+    body = tmp_path / "body.json"
+    body.write_text("[]")
+    endpoints = spark.createDataFrame([(body.as_uri(),)], "url string")
+    with pytest.raises(StreamingQueryException, match="topic is closed"):
+        http_poll(spark, endpoints, refuse, 0.1, max_polls=2, checkpoint=str(tmp_path / "checkpoint"))
