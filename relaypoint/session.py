@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Last member wins when a JSON object repeats a name, as most JSON readers do.
 JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
@@ -49,6 +49,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/relaypoint/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Rows written to the shared working folder and read back: computed once, and kept when executors are lost."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unique_name(prefix: str) -> str:
     """A catalog identifier that no earlier run of the job used."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

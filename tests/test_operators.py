@@ -117,3 +117,11 @@ def test_block_split_sessions_match_brute_force(spark):
     got_utc = sorted((k, a.replace(tzinfo=None), b.replace(tzinfo=None), n) for k, a, b, n in got)
     assert [(k, int((a - datetime.datetime(1970, 1, 1)).total_seconds()), int((b - datetime.datetime(1970, 1, 1)).total_seconds()), n)
             for k, a, b, n in got_utc] == sorted(want)
+
+
+def test_a_chain_of_250_links_is_one_component(spark):
+    ids = spark.range(251).withColumnRenamed("id", "ID")
+    pairs = ids.select("ID", F.explode(F.array("ID", F.col("ID") + 1)).alias("group_key"))
+    apart = spark.range(1000, 1002).withColumnRenamed("id", "ID")
+    found = connected_components(pairs, ids.union(apart)).groupBy("cluster_id").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 251), (1000, 1), (1001, 1)]
