@@ -14,12 +14,13 @@ def temp_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def _quote_literal(text: str) -> str:
+def quote_literal(text: str) -> str:
+    """A SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _options_sql(options: dict) -> str:
-    return ", ".join(f"{_quote_literal(k)} {_quote_literal(str(v))}" for k, v in options.items())
+    return ", ".join(f"{quote_literal(k)} {quote_literal(str(v))}" for k, v in options.items())
 
 
 def external_table_ddl(name: str, columns, location: str, dialect: str = "csv",
@@ -46,7 +47,7 @@ def external_table_ddl(name: str, columns, location: str, dialect: str = "csv",
     guard = "IF NOT EXISTS " if if_not_exists else ""
     return (
         f"CREATE TABLE {guard}{name} ({cols}) USING {fmt} "
-        f"OPTIONS ({_options_sql(options)}) LOCATION {_quote_literal(location)}"
+        f"OPTIONS ({_options_sql(options)}) LOCATION {quote_literal(location)}"
     )
 
 

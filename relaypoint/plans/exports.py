@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.casts import cast_text
-from ..operators.catalog import temp_view
+from ..operators.catalog import quote_literal, temp_view
 from ..session import run_dir, unique_name
 from ..sinks.landing import insert_overwrite, save_as_table
 from ..sources.files import LOSSLESS_CSV_OPTIONS, csv_scan, csv_scan_typed
@@ -53,18 +53,15 @@ def csv_to_table(spark: SparkSession, csv_path: str, table_name: str, location:
     src = csv_scan(spark, csv_path)
     temp_view(src, view or unique_name("csv_source"))
     cols = ", ".join(f"`{c}` {t}" for c, t in columns)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({cols}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({cols}) USING parquet LOCATION {quote_literal(location)}")
     typed = src.select(*[cast_text(F.col(f"`{c}`"), t).alias(c) for c, t in columns])
     insert_overwrite(spark, table_name, typed)
     return spark.table(table_name)
 
 
-def save_source_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace a catalog table holding the health source rows."""
-    name = unique_name("health_source")
-    location = run_dir(spark, "health_source_table")
-    h = table(spark, data_dir, "health_records")
-    h.write.mode("overwrite").option("path", location).saveAsTable(name)
+def save_source_as_table(spark: SparkSession, data_dir: str, name: str = "health_source") -> DataFrame:
+    """Create or replace the catalog table ``name`` with the health source rows."""
+    save_as_table(table(spark, data_dir, "health_records"), name, run_dir(spark, name))
     return spark.table(name)
 
 

@@ -1,4 +1,9 @@
-"""Streaming jobs over the topics: windows, sessions, state and partitioned landing."""
+"""Streaming jobs over the topics: windows, sessions, state and partitioned landing.
+
+Each job keeps its checkpoint and output under ``base``.  Running it again with
+the same ``base`` goes on after the last committed batch; without one, it starts
+afresh in a new folder.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +22,7 @@ from ..streaming.state import append_batch, resolve_earliest, resolve_last_updat
 from .common import recorded_topics, table
 from .topics import HEALTH_ORDER, HEALTH_STATE_COLUMNS, HEALTH_TOPICS, health_updates, latest_health_state, source_labels
 
+
 def windowed_counts(stream: DataFrame, minutes: int = 5) -> DataFrame:
     """Messages and payload bytes per topic and event-time window."""
     w = F.window("timestamp", f"{minutes} minutes")
@@ -27,7 +33,7 @@ def windowed_counts(stream: DataFrame, minutes: int = 5) -> DataFrame:
                     F.col("value_bytes").cast("bigint"))
 
 
-def stream_windowed_message_counts(spark: SparkSession, data_dir: str, topics: Topics | None = None,
+def stream_windowed_message_counts(spark: SparkSession, data_dir: str, topics: Topics | None = None, base: str | None = None,
                                    trigger="availableNow") -> DataFrame:
     """Five-minute window counts per topic, late messages included.
 
@@ -35,7 +41,7 @@ def stream_windowed_message_counts(spark: SparkSession, data_dir: str, topics: T
     and each micro-batch emits the windows it changed to a log, from which the
     latest count per window is read.
     """
-    base = run_dir(spark, "windowed_counts")
+    base = base or run_dir(spark, "windowed_counts")
     topics = topics or recorded_topics(data_dir)
     counts = windowed_counts(topics.stream(spark))
     log = f"{base}/log"
@@ -47,13 +53,13 @@ def stream_windowed_message_counts(spark: SparkSession, data_dir: str, topics: T
     return resolve_last_update(spark, log, ["topic", "window_start"], ["topic", "window_start", "window_end", "messages", "value_bytes"])
 
 
-def stream_watermarked_counts(spark: SparkSession, data_dir: str, topics: Topics | None = None,
+def stream_watermarked_counts(spark: SparkSession, data_dir: str, topics: Topics | None = None, base: str | None = None,
                               watermark: str = "10 minutes") -> DataFrame:
     """Five-minute window counts that close after a watermark; later messages are dropped.
 
     Append mode emits each window once, when the watermark passes its end.
     """
-    base = run_dir(spark, "watermarked_counts")
+    base = base or run_dir(spark, "watermarked_counts")
     topics = topics or recorded_topics(data_dir)
     counts = windowed_counts(topics.stream(spark).withWatermark("timestamp", watermark))
     q = counts.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{base}/checkpoint")
@@ -61,14 +67,14 @@ def stream_watermarked_counts(spark: SparkSession, data_dir: str, topics: Topics
     return spark.read.parquet(f"{base}/data")
 
 
-def stream_first_seen_ids(spark: SparkSession, data_dir: str, topics: Topics | None = None) -> DataFrame:
+def stream_first_seen_ids(spark: SparkSession, data_dir: str, topics: Topics | None = None, base: str | None = None) -> DataFrame:
     """Each patient ID once, at its earliest message on the health topics.
 
     A streaming aggregation keeps the earliest message per ID in checkpointed
     state; updates go to a keyed log, so a restart never emits an ID twice.
     """
     apply_json_settings(spark)
-    base = run_dir(spark, "first_seen")
+    base = base or run_dir(spark, "first_seen")
     topics = topics or recorded_topics(data_dir)
     s = topics.stream(spark, HEALTH_TOPICS)
     d = s.select("topic", "partition", "offset", "timestamp",
@@ -95,14 +101,14 @@ def sessions(events: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     return sessionize(events, "key_text", "timestamp", gap_seconds)
 
 
-def stream_session_activity(spark: SparkSession, data_dir: str, topics: Topics | None = None) -> DataFrame:
+def stream_session_activity(spark: SparkSession, data_dir: str, topics: Topics | None = None, base: str | None = None) -> DataFrame:
     """Sessions of each key's messages on vitals-minutely, split by 30 minutes of silence.
 
     The stream lands (key, timestamp) under a checkpoint; sessions are then cut
     over everything landed, so late messages merge sessions exactly as their
     timestamps say.
     """
-    base = run_dir(spark, "sessions")
+    base = base or run_dir(spark, "sessions")
     topics = topics or recorded_topics(data_dir)
     s = topics.stream(spark, ["vitals-minutely"]).filter(F.col("key").isNotNull())
     events = s.select(F.col("key").cast("string").alias("key_text"), "timestamp")
@@ -110,7 +116,7 @@ def stream_session_activity(spark: SparkSession, data_dir: str, topics: Topics |
     return sessions(spark.read.parquet(f"{base}/events"))
 
 
-def stream_upsert_health_state(spark: SparkSession, data_dir: str, topics: Topics | None = None) -> DataFrame:
+def stream_upsert_health_state(spark: SparkSession, data_dir: str, topics: Topics | None = None, base: str | None = None) -> DataFrame:
     """Latest record per patient, merged from the health topics one micro-batch at a time.
 
     Each batch appends its per-ID winners to a keyed log; the table is the
@@ -118,7 +124,7 @@ def stream_upsert_health_state(spark: SparkSession, data_dir: str, topics: Topic
     replayed batch changes nothing.
     """
     apply_json_settings(spark)
-    base = run_dir(spark, "health_state_stream")
+    base = base or run_dir(spark, "health_state_stream")
     topics = topics or recorded_topics(data_dir)
     log = f"{base}/log"
 
@@ -129,7 +135,7 @@ def stream_upsert_health_state(spark: SparkSession, data_dir: str, topics: Topic
     return resolve_latest(spark, log, "ID", HEALTH_ORDER, HEALTH_STATE_COLUMNS)
 
 
-def stream_enrich_with_source_label(spark: SparkSession, data_dir: str, topics: Topics | None = None) -> DataFrame:
+def stream_enrich_with_source_label(spark: SparkSession, data_dir: str, topics: Topics | None = None, base: str | None = None) -> DataFrame:
     """Each vitals message joined to the source's diabetes label by patient ID.
 
     A stream-static left join: unmatched messages keep a null label.  The
@@ -137,7 +143,7 @@ def stream_enrich_with_source_label(spark: SparkSession, data_dir: str, topics:
     measured size is under the broadcast threshold.
     """
     apply_json_settings(spark)
-    base = run_dir(spark, "enriched")
+    base = base or run_dir(spark, "enriched")
     topics = topics or recorded_topics(data_dir)
     labels = source_labels(table(spark, data_dir, "health_records"))
     s = topics.stream(spark, ["vitals-minutely"])
@@ -156,11 +162,11 @@ def typed_health(stream: DataFrame) -> DataFrame:
                                                     "Heart_Disease", "Hypertension", "Name", "Smoking_History"]])
 
 
-def stream_decode_to_partitioned_parquet(spark: SparkSession, data_dir: str, topics: Topics | None = None,
+def stream_decode_to_partitioned_parquet(spark: SparkSession, data_dir: str, topics: Topics | None = None, base: str | None = None,
                                          trigger="availableNow", files_per_batch: int | None = None) -> DataFrame:
     """Typed vitals messages landed as columnar files partitioned by event date."""
     apply_json_settings(spark)
-    base = run_dir(spark, "vitals_by_date")
+    base = base or run_dir(spark, "vitals_by_date")
     topics = topics or recorded_topics(data_dir)
     out = typed_health(topics.stream(spark, ["vitals-minutely"]))
     await_all(parquet_stream_sink(out, f"{base}/data", f"{base}/checkpoint", partition_by=["event_date"],

@@ -66,6 +66,10 @@ def insert_overwrite(spark: SparkSession, table: str, source: DataFrame) -> None
     source.select(*cols).write.insertInto(table, overwrite=True)
 
 
-def save_as_table(df: DataFrame, table: str) -> None:
-    """Create or replace a table, schema included."""
-    df.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(table)
+def save_as_table(df: DataFrame, table: str, location: str) -> None:
+    """Create or replace a table, schema included.
+
+    ``location`` is a new folder for this version's files, so that queries
+    already reading the version before it can finish.
+    """
+    df.write.mode("overwrite").option("path", location).saveAsTable(table)

@@ -12,6 +12,9 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ..session import run_dir
 
 FETCH_SCHEMA = "status_code int, elapsed_ms int, body string, error string"
 
@@ -45,14 +48,15 @@ def _fetcher(timeout: float, retries: int, headers: dict | None):
         import pyarrow as pa
 
         for batch in batches:
-            urls = batch.column("url").to_pylist()
-            results = [fetch_one(u) for u in urls]
-            cols = {name: batch.column(name) for name in batch.schema.names}
-            cols["status_code"] = pa.array([r[0] for r in results], pa.int32())
-            cols["elapsed_ms"] = pa.array([r[1] for r in results], pa.int32())
-            cols["body"] = pa.array([r[2] for r in results], pa.string())
-            cols["error"] = pa.array([r[3] for r in results], pa.string())
-            yield pa.RecordBatch.from_pydict(cols)
+            # One row at a time, so that a task holds one body.
+            for row in (batch.slice(i, 1) for i in range(len(batch))):
+                status, elapsed, body, error = fetch_one(row.column("url")[0].as_py())
+                cols = {name: row.column(name) for name in row.schema.names}
+                cols["status_code"] = pa.array([status], pa.int32())
+                cols["elapsed_ms"] = pa.array([elapsed], pa.int32())
+                cols["body"] = pa.array([body], pa.string())
+                cols["error"] = pa.array([error], pa.string())
+                yield pa.RecordBatch.from_pydict(cols)
 
     return fetch_batches
 
@@ -61,11 +65,10 @@ def http_fetch(endpoints: DataFrame, url_col: str = "url", timeout: float = 10.0
                headers: dict | None = None, partitions: int | None = None) -> DataFrame:
     """GET each URL once on the executors; adds status, latency, body and error.
 
-    ``partitions`` spreads the URLs over that many tasks.
+    The URLs are spread over ``partitions`` tasks, by default one per core.
     """
     df = endpoints.withColumnRenamed(url_col, "url") if url_col != "url" else endpoints
-    if partitions:
-        df = df.repartition(partitions)
+    df = df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     schema = f"{fields}, {FETCH_SCHEMA}"
     return df.mapInArrow(_fetcher(timeout, retries, headers), schema)
@@ -73,14 +76,15 @@ def http_fetch(endpoints: DataFrame, url_col: str = "url", timeout: float = 10.0
 
 def http_poll(spark: SparkSession, endpoints: DataFrame, on_poll, interval_seconds: float,
               max_polls: int | None = None, checkpoint: str | None = None, url_col: str = "url",
-              timeout: float = 10.0):
+              timeout: float = 10.0, wait: bool = True):
     """Poll the endpoints every ``interval_seconds``, forever or ``max_polls`` times.
 
     A ``rate-micro-batch`` source emits one tick per micro-batch; each batch
     fetches every endpoint again and passes the whole snapshot, with its
     ``poll_no``, to ``on_poll(df, poll_no)`` (for example to publish it).
     Returns the streaming query; a bounded run stops after its last poll, and
-    raises what a failed poll raised.
+    raises what a failed poll raised.  With ``wait=False`` it returns at once:
+    pass the query to ``finish_polls``.
     """
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
 
@@ -90,20 +94,18 @@ def http_poll(spark: SparkSession, endpoints: DataFrame, on_poll, interval_secon
         snap = http_fetch(endpoints.withColumn("poll_no", F.lit(batch_id)), url_col, timeout=timeout)
         on_poll(snap, batch_id)
 
-    w = ticks.writeStream.foreachBatch(run).trigger(processingTime=f"{interval_seconds} seconds")
-    if checkpoint:
-        w = w.option("checkpointLocation", checkpoint)
-    q = w.start()
-    if max_polls is not None:
-        while q.isActive:
-            p = q.lastProgress
-            if p and p.get("batchId", -1) >= max_polls - 1:
-                break
-            if q.exception():
-                break
-            time.sleep(min(interval_seconds, 0.5))
-        failure = q.exception()
-        q.stop()
-        if failure:
-            raise failure
+    q = ticks.writeStream.foreachBatch(run).trigger(processingTime=f"{interval_seconds} seconds").option(
+        "checkpointLocation", checkpoint or run_dir(spark, "polls")).start()
+    if wait and max_polls is not None:
+        finish_polls(q, max_polls)
     return q
+
+
+def finish_polls(query: StreamingQuery, max_polls: int) -> None:
+    """Wait for a bounded poller's last poll, stop it, and raise what a failed poll raised."""
+    while query.isActive and (query.lastProgress or {}).get("batchId", -1) < max_polls - 1:
+        time.sleep(0.1)
+    failure = query.exception()
+    query.stop()
+    if failure:
+        raise failure

@@ -17,8 +17,6 @@ def with_body_kind(snapshots: DataFrame) -> DataFrame:
     return parsed(snapshots, F.col("body")).withColumn("body_kind", json_kind(F.col("doc")))
 
 
-
-
 def counted_polls(snapshots: DataFrame) -> DataFrame:
     """Polls with status 200 and an array or object body, with ``doc``."""
     s = with_body_kind(snapshots)
@@ -64,11 +62,9 @@ def json_records(spark, bodies: DataFrame, schema=None, body: str = "body", stag
     integer and decimal widened to double) and expands root arrays.
     """
     if schema is not None:
-        arr = F.from_json(F.col(body), f"array<struct<{schema}>>")
-        one = F.from_json(F.col(body), f"struct<{schema}>")
-        first = F.ltrim(F.col(body)).startswith("[")
-        records = F.when(first, arr).otherwise(F.when(one.isNotNull(), F.array(one)))
-        return bodies.select(F.inline_outer(records)).dropna(how="all")
+        # A lone object decodes as an array of one; a broken body gives null, hence no rows.
+        records = F.from_json(F.col(body), f"array<struct<{schema}>>")
+        return bodies.select(F.inline(F.filter(records, lambda r: r.isNotNull())))
     if staging is None:
         from ..session import run_dir
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from relaypoint.operators.catalog import create_external_table, refresh_table
 from relaypoint.plans.consumers import fanout, string_decoder, topic_to_csv
+from relaypoint.plans import streams
 from relaypoint.plans.streams import stream_upsert_health_state
 from relaypoint.plans.topics import HEALTH_TOPICS, health_updates, latest_health_state
 from relaypoint.schemas import HEALTH_FIELDS, MESSAGE_SCHEMA
@@ -95,3 +96,71 @@ def test_bounded_poll_raises_what_publishing_raised(spark, tmp_path):
     endpoints = spark.createDataFrame([(body.as_uri(),)], "url string")
     with pytest.raises(StreamingQueryException, match="topic is closed"):
         http_poll(spark, endpoints, refuse, 0.1, max_polls=2, checkpoint=str(tmp_path / "checkpoint"))
+
+
+@pytest.mark.parametrize("job, before, after", [
+    (streams.stream_windowed_message_counts, 1, 1),
+    (streams.stream_first_seen_ids, 5, 8),
+    (streams.stream_session_activity, 5, 8),
+    (streams.stream_upsert_health_state, 5, 8),
+    (streams.stream_enrich_with_source_label, 5, 8),
+    (streams.stream_decode_to_partitioned_parquet, 5, 8),
+])
+def test_stream_jobs_go_on_where_they_stopped(spark, sf0001, tmp_path, job, before, after):
+    topics, _ = _topic_dir(spark, str(tmp_path))
+    topics.append(_msgs(spark, 0, 5))
+    base = str(tmp_path / "job")
+    assert job(spark, sf0001, topics=topics, base=base).count() == before
+    assert job(spark, sf0001, topics=topics, base=base).count() == before
+    topics.append(_msgs(spark, 5, 3))
+    last = job(spark, sf0001, topics=topics, base=base)
+    assert last.count() == after
+    if "messages" in last.columns:
+        assert last.agg(F.sum("messages")).first()[0] == 8
+
+
+def test_consumer_with_a_preview_restarts(spark, tmp_path, capsys):
+    topics, _ = _topic_dir(spark, str(tmp_path))
+    topics.append(_msgs(spark, 0, 5))
+    for _ in range(2):
+        rows = topic_to_csv(spark, topics, "vitals-minutely", string_decoder(["ID"]), "shown",
+                            base=str(tmp_path / "landing"), preview=3)
+        assert rows.count() == 5
+    assert "ID" in capsys.readouterr().out
+
+
+def test_compaction_packs_files_and_takes_each_once(spark, tmp_path):
+    from relaypoint.plans.landing import SHAPES, compact_folder
+    from relaypoint.sinks.landing import csv_stream_sink
+    from relaypoint.streaming.runner import await_all
+
+    folder, source = str(tmp_path / "landed"), str(tmp_path / "source")
+    names = [c for c, _ in SHAPES["all_strings"]]
+
+    def land(start, end):
+        rows = spark.range(start, end, 1, 6).select(*(F.concat(F.lit(f"{c}, "), "id").alias(c) for c in names))
+        rows.write.mode("append").parquet(source)
+        stream = spark.readStream.schema(rows.schema).parquet(source)
+        await_all(csv_stream_sink(stream.repartition(6), folder, str(tmp_path / "landing"), lossless=False))
+
+    def files(out):
+        return [f for f in os.listdir(f"{out}/data") if f.endswith(".parquet")]
+
+    land(0, 600)
+    (tmp_path / "landed" / "part-uncommitted.csv").write_text("left by a failed attempt\n")
+    small, large = str(tmp_path / "small"), str(tmp_path / "large")
+    assert compact_folder(spark, folder, "all_strings", small, target_bytes=40_000).count() == 600
+    assert compact_folder(spark, folder, "all_strings", large).count() == 600
+    assert len(files(small)) > 1 and len(files(large)) == 1
+    assert compact_folder(spark, folder, "all_strings", large).count() == 600
+    land(600, 700)
+    again = compact_folder(spark, folder, "all_strings", large)
+    assert again.count() == again.distinct().count() == 700
+
+
+def test_saving_a_source_again_replaces_rows_and_schema(spark, tmp_path):
+    from relaypoint.sinks.landing import save_as_table
+
+    save_as_table(spark.range(5), "saved_twice", str(tmp_path / "one"))
+    save_as_table(spark.range(3).selectExpr("id as number", "'x' as text"), "saved_twice", str(tmp_path / "two"))
+    assert spark.table("saved_twice").columns == ["number", "text"] and spark.table("saved_twice").count() == 3
