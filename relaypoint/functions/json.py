@@ -27,6 +27,18 @@ _NON_FINITE_TEXT = ['"NaN"', '"Infinity"', '"-Infinity"']
 PARSE_ONCE = {"allowSingleQuotes": "false"}
 
 
+def one_document(text: Column, typ: str) -> Column:
+    """Text decoded as ``typ``; null unless it is exactly one valid JSON document.
+
+    Spark's parser stops at the end of the first document.  Inside an array,
+    with another member after it, text that goes on is an error or a second
+    element.
+    """
+    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
+    decoded = F.from_json(wrapped, f"struct<documents: array<{typ}>, complete: boolean>", PARSE_ONCE)
+    return F.when((F.size(decoded["documents"]) == 1) & decoded["complete"], F.get(decoded["documents"], 0))
+
+
 def payload_text(binary: Column) -> Column:
     """Message bytes read as UTF-8 text."""
     return binary.cast("string")
@@ -34,7 +46,7 @@ def payload_text(binary: Column) -> Column:
 
 def parse_json(text: Column) -> Column:
     """The whole document as a VARIANT; null for text that is not JSON."""
-    return F.from_json(text, "variant")
+    return one_document(text, "variant")
 
 
 def _path(name: str) -> str:
@@ -146,7 +158,7 @@ def decode_json_strings(text: Column, fields) -> Column:
     of nulls, which is kept.
     """
     schema = "struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">"
-    decoded = F.from_json(text, schema, PARSE_ONCE)
+    decoded = one_document(text, schema)
     return F.struct(*[_fix_non_finite(decoded[f]).alias(f) for f in fields])
 
 
@@ -160,7 +172,7 @@ def decode_json_typed(text: Column, types: dict) -> Column:
     parts = []
     for name, typ in types.items():
         parts.append(f"`{name}`: {'variant' if typ == 'string' else typ}")
-    decoded = F.from_json(text, "struct<" + ", ".join(parts) + ">", PARSE_ONCE)
+    decoded = one_document(text, "struct<" + ", ".join(parts) + ">")
     out = []
     for name, typ in types.items():
         c = decoded[name]
@@ -179,7 +191,7 @@ def decode_json_floats(text: Column, float_fields, text_fields, order) -> Column
     field alone, and NaN stays NaN.
     """
     parts = [f"`{f}`: {'float' if f in float_fields else 'string'}" for f in order]
-    decoded = F.from_json(text, "struct<" + ", ".join(parts) + ">", PARSE_ONCE)
+    decoded = one_document(text, "struct<" + ", ".join(parts) + ">")
     out = []
     for f in order:
         c = decoded[f]

@@ -111,3 +111,20 @@ def test_encode_then_typed_decode_round_trip(spark):
             assert (got[0] is None and want[0] is None) or math.isclose(got[0], want[0], rel_tol=1e-12, abs_tol=1e-12)
 
     check()
+
+
+def test_only_one_whole_json_document_decodes(spark):
+    from relaypoint.functions.json import decode_json_floats, decode_json_strings, decode_json_typed, root_kind
+
+    # Made-up payloads: the first three are valid, the others are damaged on purpose.
+    good = ['{"ID":1}', ' {"ID":1}\n', '{"ID":1,"x":[{"ID":2}]}']
+    bad = ['{"ID":1} x', '{"ID":1}{"ID":2}', '{"ID":1},{"ID":2}', "{'ID':1}", '{"ID":1]} x', '{"ID":1', "", " "]
+    text = F.col("text")
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "text string").select(
+        "text", root_kind(text).alias("kind"), decode_json_strings(text, ["ID"])["ID"].alias("s"),
+        decode_json_typed(text, {"ID": "bigint"})["ID"].alias("t"),
+        decode_json_floats(text, ["ID"], [], ["ID"])["ID"].alias("f")).collect()
+    assert {r.text: tuple(r[1:]) for r in rows} == {
+        **{t: ("object", "1", 1, 1.0) for t in good}, **{t: (None,) * 4 for t in bad}}
+    kinds = spark.createDataFrame([("null",), ("[]",), ("5",)], "text string").select(root_kind(text)).collect()
+    assert [k[0] for k in kinds] == ["null", "array", "integer"]
