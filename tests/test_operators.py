@@ -125,3 +125,11 @@ def test_a_chain_of_250_links_is_one_component(spark):
     apart = spark.range(1000, 1002).withColumnRenamed("id", "ID")
     found = connected_components(pairs, ids.union(apart)).groupBy("cluster_id").count().collect()
     assert sorted(map(tuple, found)) == [(0, 251), (1000, 1), (1001, 1)]
+
+
+def test_links_join_their_ends(spark):
+    from relaypoint.operators.identity import linked_components
+
+    links = spark.createDataFrame([(5, 2), (9, 5), (7, 7)], "a long, b long")
+    found = linked_components(links, spark.createDataFrame([(2,), (5,), (7,), (8,), (9,)], "ID long"), "ID").collect()
+    assert sorted(map(tuple, found)) == [(2, 2), (5, 2), (7, 7), (8, 8), (9, 2)]
