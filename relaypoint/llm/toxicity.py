@@ -25,8 +25,9 @@ FEATURES = 2000
 FOLDS = 3
 STEPS = 300
 RATE = 0.5
-# Price of a word's weight, per positive example.
-PRICE = 0.06
+# Prices of a word's weight to choose from.  They do not grow with the examples, so that words which tell only
+# in a small part of them, such as those of one language, can earn a weight.
+PRICES = (1.0, 5.0, 25.0)
 
 
 def text_words(text: str | None) -> set[bytes]:
@@ -43,7 +44,15 @@ class Examples:
     def add(self, text: str | None) -> None:
         self.docs.append(np.array([self.numbers.setdefault(w, len(self.numbers)) for w in text_words(text)], np.int64))
 
-    def fit(self, rows: np.ndarray, extra: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    def without_copies(self, targets: np.ndarray) -> np.ndarray:
+        """The first row of each set of words with the same targets."""
+        first: dict[tuple[bytes, bytes], int] = {}
+        for i, (doc, labels) in enumerate(zip(self.docs, targets)):
+            first.setdefault((np.sort(doc).tobytes(), labels.tobytes()), i)
+        return np.array(list(first.values()), np.int64)
+
+    def fit(self, rows: np.ndarray, extra: np.ndarray, target: np.ndarray,
+            word_price: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """Chosen words, their weights, weights of ``extra``, and bias, by penalised logistic regression.
 
         The words are those whose share of the examples differs most, in
@@ -66,10 +75,9 @@ class Examples:
 
         rate = min(max(target.mean() if len(target) else 0.0, 1e-6), 1 - 1e-6)
         weights, beside, bias = np.zeros(len(chosen)), np.zeros(extra.shape[1]), float(np.log(rate / (1 - rate)))
-        # First find the few words that matter, at a price per weight; words that copies of one text share add
-        # little to others and get none.  Then fit the weights of those few freely.
+        # First find the few words that matter, at a price per weight.  Then fit the weights of those few freely.
         used = np.ones(len(chosen))
-        for price in (PRICE * target.sum(), 0.0) if len(rows) else ():
+        for price in (word_price, 0.0) if len(rows) else ():
             state = [np.full_like(weights, 1e-8), np.full_like(beside, 1e-8), 1e-8]
             for _ in range(STEPS):
                 error = sigmoid(np.bincount(owner, weights[word], len(rows)) + extra @ beside + bias) - target
@@ -93,20 +101,33 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def log_loss(target: np.ndarray, found: np.ndarray) -> float:
+    return -float(np.log(np.clip(np.where(target > 0, found, 1 - found), 1e-6, 1)).sum())
+
+
 def train_chain(examples: Examples, targets: np.ndarray) -> list[dict]:
-    """One model per column of ``targets``: weights by word, weights of earlier categories, and bias."""
-    n = len(examples.docs)
-    every, fold, earlier, models = np.arange(n), np.arange(n) % FOLDS, np.zeros((n, 0)), []
+    """One model per column of ``targets``: weights by word, weights of earlier categories, and bias.
+
+    Copies of one text count once.  The price of a weight is the one that
+    predicts unseen documents best.
+    """
+    every = examples.without_copies(targets)
+    n = len(every)
+    fold, earlier, models = np.arange(n) % FOLDS, np.zeros((n, 0)), []
     words = list(examples.numbers)
-    for target in targets.T:
-        chosen, weights, beside, bias = examples.fit(every, earlier, target)
-        models.append({"words": {words[i].decode(): w for i, w in zip(chosen.tolist(), weights.tolist()) if words},
+    for target in targets[every].T:
+        trials = []
+        for price in PRICES:
+            unseen = np.zeros(n)
+            for k in range(FOLDS):
+                inside, outside = fold != k, fold == k
+                part = examples.fit(every[inside], earlier[inside], target[inside], price)
+                unseen[outside] = examples.predict(part, every[outside], earlier[outside])
+            trials.append((log_loss(target, unseen), price, unseen))
+        _, price, unseen = min(trials, key=lambda t: t[:2])
+        chosen, weights, beside, bias = examples.fit(every, earlier, target, price)
+        models.append({"words": {words[i].decode(): w for i, w in zip(chosen.tolist(), weights.tolist()) if words and w},
                        "earlier": beside.tolist(), "bias": bias})
-        unseen = np.zeros(n)
-        for k in range(FOLDS):
-            inside, outside = every[fold != k], every[fold == k]
-            part = examples.fit(inside, earlier[inside], target[inside])
-            unseen[outside] = examples.predict(part, outside, earlier[outside])
         earlier = np.column_stack([earlier, unseen])
     return models
 
