@@ -1,7 +1,8 @@
 """Documents that share most of their word shingles, grouped by an exact similarity join.
 
-Two documents link when their sets of four-word shingles have a Jaccard
-similarity of 0.85 or more.  The join never compares all pairs:
+Two documents link when their sets of word shingles have a high Jaccard
+similarity: by default 0.85 or more, on four words.  The join never compares
+all pairs:
 
 1. Equal sets are one.  Each distinct set is cut into groups by shingle hash,
    more groups than two linked sets can differ in, so linked sets have a group
@@ -53,7 +54,7 @@ class WordCodes(dict):
         return code
 
 
-def shingles(text: str | None, codes: WordCodes, size: int = SHINGLE) -> np.ndarray:
+def shingles(text: str | None, codes: WordCodes, size: int) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles; all words are one shingle if there are fewer."""
     words = (text or "").encode().lower().split()
     if not words:
@@ -100,13 +101,13 @@ def group_keys(hashes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
-def profiler(percent: int):
+def profiler(percent: int, shingle: int):
     codes = WordCodes()
 
     def profile(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, marks, keys = [], [], []
         for text in batch.column(1):
-            found = shingles(text.as_py(), codes)
+            found = shingles(text.as_py(), codes, shingle)
             sizes.append(len(found))
             marks.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
             keys.append(group_keys(found, percent).view(np.int64) if len(found) else None)
@@ -168,13 +169,13 @@ def links_among(ids: list[int], sets: list[np.ndarray], guests: np.ndarray, perc
     return found
 
 
-def compare(members: DataFrame, docs: DataFrame, by: list[str], percent: int) -> DataFrame:
+def compare(members: DataFrame, docs: DataFrame, by: list[str], percent: int, shingle: int) -> DataFrame:
     """Links ``(a, b)`` within each part of ``members`` (``by``, ``doc_id``, ``guest``)."""
 
     def run(part: pa.Table) -> pa.Table:
         codes = WordCodes()
         rows = part.select(["doc_id", "guest", "text"]).sort_by("doc_id")
-        sets = [shingles(t.as_py(), codes) for t in rows.column("text")]
+        sets = [shingles(t.as_py(), codes, shingle) for t in rows.column("text")]
         guests = np.array(rows.column("guest").to_pylist(), bool)
         found = links_among(rows.column("doc_id").to_pylist(), sets, guests, percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
@@ -183,16 +184,18 @@ def compare(members: DataFrame, docs: DataFrame, by: list[str], percent: int) ->
     return texts.groupBy(*by).applyInArrow(run, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, part_shingles: int = PART_SHINGLES) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, part_shingles: int = PART_SHINGLES,
+                    shingle: int = SHINGLE) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for each row of ``docs``.
 
-    Texts without words have no shingles and link with nothing.  Rows with one
+    Texts link if ``percent`` of their shingles of ``shingle`` words, or more,
+    are common to both.  Texts without words have no shingles and link with nothing.  Rows with one
     id count as one document in links.  Other columns than ``doc_id`` and
     ``text`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stage(per_batch(docs, profiler, "doc_id bigint, n_shingles bigint, content binary, keys array<bigint>",
-                               percent), "shingle-profiles")
+                               percent, shingle), "shingle-profiles")
     distinct = stage(profiles.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first")), "sets")
     keyed = (
         profiles.join(distinct, (profiles.content == distinct.content) & (profiles.doc_id == distinct["first"]), "left_semi")
@@ -207,18 +210,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, part_shingles: int
     near = near.join(sizes, "hub").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.greatest("parts", F.lit(1))))
     hubs = sizes.select(F.col("hub"), F.col("hub").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     members = near.select("hub", "doc_id", "part").union(hubs).distinct().withColumn("guest", F.lit(False))
-    links = stage(compare(stage(members, "members"), docs, ["hub", "part"], percent), "links")
+    links = stage(compare(stage(members, "members"), docs, ["hub", "part"], percent, shingle), "links")
 
     cut = near.where("parts > 1")
     if not cut.isEmpty():
-        links = links.union(links_between_parts(cut, links, docs, percent))
+        links = links.union(links_between_parts(cut, links, docs, percent, shingle))
     components = linked_components(links, distinct.select(F.col("first").alias("doc_id")).distinct(), "doc_id")
     named = distinct.join(components.withColumnRenamed("doc_id", "first"), "first").select("content", "cluster_id")
     return profiles.join(named, "content", "left").select(
         "doc_id", "n_shingles", F.coalesce("cluster_id", "doc_id").alias("component_id"))
 
 
-def links_between_parts(cut: DataFrame, links: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def links_between_parts(cut: DataFrame, links: DataFrame, docs: DataFrame, percent: int, shingle: int) -> DataFrame:
     """In neighbourhoods that were cut, compare what has not joined the smallest id's component with the other parts."""
     known = stage(linked_components(links, cut.select("doc_id").distinct(), "doc_id"), "partial-components")
     hub = known.select(F.col("doc_id").alias("hub"), F.col("cluster_id").alias("hub_cluster"))
@@ -229,12 +232,12 @@ def links_between_parts(cut: DataFrame, links: DataFrame, docs: DataFrame, perce
         "hub", "doc_id", F.col("to").cast("long").alias("part"), F.col("part").alias("block"), F.lit(True).alias("guest"))
     hosts = cut.join(blocks, "hub").where("part != block").select(
         "hub", "doc_id", F.col("part").cast("long").alias("part"), "block", F.lit(False).alias("guest"))
-    return stage(compare(stage(guests.union(hosts), "members"), docs, ["hub", "part", "block"], percent), "links")
+    return stage(compare(stage(guests.union(hosts), "members"), docs, ["hub", "part", "block"], percent, shingle), "links")
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """``docs`` with one document, the smallest id, of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("component_id != doc_id"))
+    return without(docs, near_duplicates(docs, percent, shingle=shingle).where("component_id != doc_id"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
