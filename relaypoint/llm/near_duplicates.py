@@ -32,6 +32,9 @@ SHINGLE = 4
 PERCENT = 85
 POINTS = 64
 LEAF = 16
+# One group more than needed for so many, since empty ones tell nothing.
+SPARE = 5
+BAND = 1.5
 # Shingles that one task compares at a time.
 PART_SHINGLES = 2_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -70,15 +73,16 @@ def shingles(text: str | None, codes: WordCodes, size: int) -> np.ndarray:
 def bands(n: int, percent: int) -> list[int]:
     """Size bands in which a set of ``n`` can meet its partners: its own, and the next if they may be there.
 
-    A band spans three times the ratio between linked sizes.
+    A band spans ``BAND`` times the ratio between linked sizes.  Wider ones would allow for
+    more differences, and so cut small sets into groups of which many are empty.
     """
     ratio = 100 / percent
-    own = int(np.log(n) / (3 * np.log(ratio)) + 1e-9)
+    own = int(np.log(n) / (BAND * np.log(ratio)) + 1e-9)
     return [own] if n * ratio < band_end(own, percent) - 1e-6 else [own, own + 1]
 
 
 def band_end(band: int, percent: int) -> float:
-    return (100 / percent) ** (3 * (band + 1))
+    return (100 / percent) ** (BAND * (band + 1))
 
 
 def group_keys(hashes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -89,7 +93,7 @@ def group_keys(hashes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         differ = int(2 * band_end(band, percent) * (100 - percent) / (100 + percent) + 1e-6)
         if differ < 1:
             continue
-        groups = differ + 1 + differ // 16
+        groups = differ + 1 + differ // SPARE
         edges = np.arange(groups, dtype=np.float64) * (2.0 ** 64 / groups)
         starts = np.searchsorted(hashes, edges.astype(np.uint64))
         sums = np.concatenate([[0], np.cumsum(mix(hashes ^ STEP), dtype=np.uint64)]).astype(np.uint64)
