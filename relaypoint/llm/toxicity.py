@@ -175,7 +175,8 @@ def classify(docs: DataFrame, labels: DataFrame, categories: dict[str, str] = CA
     """
     chosen = labels.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples).select(
         "doc_id", *(F.coalesce(F.expr(c), F.lit(False)).cast("int").alias(k) for k, c in categories.items()))
-    examples = docs.select("doc_id", "text").join(stage(chosen, "examples"), "doc_id")
+    # Written first, so that the one task that learns reads no more than the examples.
+    examples = stage(docs.select("doc_id", "text").join(stage(chosen, "chosen-labels"), "doc_id"), "examples")
     models = learn(examples, list(categories))
     probabilities = ", ".join(f"p{i} double" for i in range(len(models)))
     rows = per_batch(docs.select(F.col("doc_id").cast("long"), "text"), classifier, f"doc_id bigint, {probabilities}", models)
