@@ -9,6 +9,8 @@ with few documents is not judged by chance.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,20 +71,29 @@ def measure(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def host_rates(measured: DataFrame, rules: dict[str, str] = SOFT_RULES) -> DataFrame:
-    """Per host: documents, and each rule's failure rate shrunk by a beta prior fitted by moments."""
+    """Per host: documents, and each rule's failure rate shrunk by a beta prior fitted by moments.
+
+    Rates of small hosts scatter by chance.  Only scatter beyond that tells how
+    much hosts differ; if there is none, they all share one rate.
+    """
     hosts = measured.groupBy("host").agg(
         F.count("*").alias("n_docs"), *(F.count_if(F.expr(r)).alias(f"{k}_fails") for k, r in rules.items()))
     total = F.sum("n_docs")
     fit = hosts.agg(
+        F.count("*").alias("hosts"), F.coalesce(total, F.lit(0)).alias("docs"), F.coalesce(F.sum(1 / F.col("n_docs")), F.lit(0.0)).alias("inverse"),
         *(F.coalesce(F.sum(f"{k}_fails") / total, F.lit(0.0)).alias(f"{k}_mean") for k in rules),
         *(F.coalesce(F.sum(F.pow(F.col(f"{k}_fails"), 2) / F.col("n_docs")) / total
                      - F.pow(F.sum(f"{k}_fails") / total, 2), F.lit(0.0)).alias(f"{k}_var") for k in rules),
     ).first()
     rates = []
     for k in rules:
-        mean, var = fit[f"{k}_mean"], fit[f"{k}_var"]
-        # Weight of the prior in documents; hosts that hardly differ share one rate.
-        weight = min(max(mean * (1 - mean) / var - 1, 1.0), 1e6) if var > 1e-12 else 1e6
+        mean, chance = fit[f"{k}_mean"], fit[f"{k}_mean"] * (1 - fit[f"{k}_mean"])
+        # The squared scatter that is left once binomial chance is taken off, and the standard error of that chance.
+        excess = fit["docs"] * fit[f"{k}_var"] - fit["hosts"] * chance
+        error = math.sqrt(max(2 * fit["hosts"] * chance ** 2 + chance * (1 - 6 * chance) * fit["inverse"], 0.0))
+        # Weight of the prior in documents.
+        differ = excess > max(3 * error, 1e-9) and fit["docs"] > fit["hosts"]
+        weight = min(max(chance * (fit["docs"] - fit["hosts"]) / excess - 1, 1.0), 1e6) if differ else 1e6
         rates.append(((F.col(f"{k}_fails") + weight * mean) / (F.col("n_docs") + weight)).alias(f"{k}_rate"))
     return hosts.select("host", "n_docs", *rates)
 
