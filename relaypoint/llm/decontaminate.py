@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.common import table
-from .common import WORD_BYTES, per_batch, without
+from .common import WORD_BYTES, join_small, per_batch, stage
 
 WINDOW = 13
 # Words of benchmark text that are searched for at once; more are searched in further passes.
@@ -242,9 +242,27 @@ def contaminated(n_words: str = "n_words", n_hit: str = "n_hit"):
     return (F.col(n_hit) > 0) & (20 * F.col(n_hit) >= F.col(n_words))
 
 
+def without_spans(text: Column, spans: Column) -> Column:
+    """A text without its ``spans`` (sorted, apart, in code points)."""
+    end = lambda i: F.coalesce(F.get(spans, i - 1)["end"], F.lit(0)).cast("int")
+    start = lambda i: F.coalesce(F.get(spans, i)["start"], F.length(text)).cast("int")
+    kept = F.transform(F.sequence(F.lit(0), F.size(spans)), lambda i: F.substr(text, end(i) + 1, start(i) - end(i)))
+    return F.array_join(kept, "")
+
+
 def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without contaminated ones; those with less overlap stay as they are."""
-    return without(docs, overlaps(docs, benchmark).where(contaminated()))
+    """``docs`` without contaminated ones; what the others have in common with the benchmark is cut out of their text.
+
+    A column ``n_chars``, if there is one, counts the characters that are left.
+    """
+    found = overlaps(docs, benchmark).where("n_hit > 0").select("doc_id", "spans", contaminated().alias("_out"))
+    found = stage(found.dropDuplicates(["doc_id"]), "benchmark-passages")
+    rows = join_small(docs, found, "doc_id", "left", broadcast_rows=200_000).where(~F.coalesce("_out", F.lit(False)))
+    rows = rows.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(without_spans(F.col("text"), F.col("spans"))))
+    if "n_chars" in docs.columns:
+        size = F.length("text").cast(docs.schema["n_chars"].dataType)
+        rows = rows.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(size))
+    return rows.select(*docs.columns)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
