@@ -27,16 +27,23 @@ _NON_FINITE_TEXT = ['"NaN"', '"Infinity"', '"-Infinity"']
 PARSE_ONCE = {"allowSingleQuotes": "false"}
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def one_document(text: Column, typ: str) -> Column:
     """Text decoded as ``typ``; null unless it is exactly one valid JSON document.
 
-    Spark's parser stops at the end of the first document.  Inside an array,
-    with another member after it, text that goes on is an error or a second
-    element.
+    Spark's parser stops at the end of the first document, so the text is read
+    as a part of a larger one.  It stands there twice, once in an object and
+    once in an array.  Text that closes one of them early breaks the other.  Its
+    hash at the end, which no text can hold itself, tells that all of it was read.
     """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    decoded = F.from_json(wrapped, f"struct<documents: array<{typ}>, complete: boolean>", PARSE_ONCE)
-    return F.when((F.size(decoded["documents"]) == 1) & decoded["complete"], F.get(decoded["documents"], 0))
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"again":{"d":'), text, F.lit('},"documents":['), text, F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
+    decoded = F.from_json(wrapped, f"struct<documents: array<{typ}>, mark: bigint>", PARSE_ONCE)
+    return once(decoded, lambda d: F.when((F.size(d["documents"]) == 1) & (d["mark"] == mark), F.get(d["documents"], 0)))
 
 
 def payload_text(binary: Column) -> Column:
@@ -77,7 +84,18 @@ def json_kind(v: Column) -> Column:
     base = F.element_at(kind_map, token)
     as_double = F.try_variant_get(v, "$", "double")
     non_finite = F.isnan(as_double) | (F.abs(as_double) == float("inf"))
-    return F.when(base == "double", F.when(non_finite, "nan").otherwise("decimal")).otherwise(base)
+    # Whole numbers beyond 64 bits come as decimals.
+    return (
+        F.when(base == "double", F.when(non_finite, "nan").otherwise("decimal"))
+        .when((base == "decimal") & (F.abs(as_double) >= 2.0 ** 63), "integer")
+        .otherwise(base)
+    )
+
+
+def canonical_text(doc: Column) -> Column:
+    """A VARIANT as JSON text that is equal for equal documents: members by name, ``1e3`` and ``1000.0`` as ``1000``."""
+    # Quoted text is matched first and kept.  It never backtracks, so it can be of any length.
+    return F.regexp_replace(doc.cast("string"), r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(?<=[0-9])\.0(?![0-9E])', "$1")
 
 
 def parsed(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
@@ -158,8 +176,7 @@ def decode_json_strings(text: Column, fields) -> Column:
     of nulls, which is kept.
     """
     schema = "struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">"
-    decoded = one_document(text, schema)
-    return F.struct(*[_fix_non_finite(decoded[f]).alias(f) for f in fields])
+    return once(one_document(text, schema), lambda d: F.struct(*[_fix_non_finite(d[f]).alias(f) for f in fields]))
 
 
 def decode_json_typed(text: Column, types: dict) -> Column:
@@ -172,16 +189,16 @@ def decode_json_typed(text: Column, types: dict) -> Column:
     parts = []
     for name, typ in types.items():
         parts.append(f"`{name}`: {'variant' if typ == 'string' else typ}")
-    decoded = one_document(text, "struct<" + ", ".join(parts) + ">")
-    out = []
-    for name, typ in types.items():
-        c = decoded[name]
+
+    def typed(c: Column, typ: str) -> Column:
         if typ == "string":
-            c = F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
-        elif typ in ("double", "float"):
-            c = F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
-        out.append(c.alias(name))
-    return F.struct(*out)
+            return F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
+        if typ in ("double", "float"):
+            return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
+        return c
+
+    decoded = one_document(text, "struct<" + ", ".join(parts) + ">")
+    return once(decoded, lambda d: F.struct(*[typed(d[name], typ).alias(name) for name, typ in types.items()]))
 
 
 def decode_json_floats(text: Column, float_fields, text_fields, order) -> Column:
@@ -191,14 +208,8 @@ def decode_json_floats(text: Column, float_fields, text_fields, order) -> Column
     field alone, and NaN stays NaN.
     """
     parts = [f"`{f}`: {'float' if f in float_fields else 'string'}" for f in order]
-    decoded = one_document(text, "struct<" + ", ".join(parts) + ">")
-    out = []
-    for f in order:
-        c = decoded[f]
-        if f not in float_fields:
-            c = _fix_non_finite(c)
-        out.append(c.alias(f))
-    return F.struct(*out)
+    field = lambda d, f: (d[f] if f in float_fields else _fix_non_finite(d[f])).alias(f)
+    return once(one_document(text, "struct<" + ", ".join(parts) + ">"), lambda d: F.struct(*[field(d, f) for f in order]))
 
 
 def encode_json(*columns) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import json_elements, json_kind, parsed
+from ..functions.json import PARSE_ONCE, json_elements, json_kind, parse_json, parsed
 
 
 def with_body_kind(snapshots: DataFrame) -> DataFrame:
@@ -62,8 +62,9 @@ def json_records(spark, bodies: DataFrame, schema=None, body: str = "body", stag
     integer and decimal widened to double) and expands root arrays.
     """
     if schema is not None:
-        # A lone object decodes as an array of one; a broken body gives null, hence no rows.
-        records = F.from_json(F.col(body), f"array<struct<{schema}>>")
+        # A lone object decodes as an array of one.  A body that is not exactly one JSON document gives no rows.
+        valid = parse_json(F.col(body)).isNotNull()
+        records = F.when(valid, F.from_json(F.col(body), f"array<struct<{schema}>>", PARSE_ONCE))
         return bodies.select(F.inline(F.filter(records, lambda r: r.isNotNull())))
     if staging is None:
         from ..session import run_dir
