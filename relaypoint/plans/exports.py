@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.casts import cast_text
 from ..operators.catalog import quote_literal, temp_view
+from ..operators.project import preview
 from ..session import run_dir, unique_name
 from ..sinks.landing import insert_overwrite, save_as_table
 from ..sources.files import LOSSLESS_CSV_OPTIONS, csv_scan, csv_scan_typed
 from ..streaming.runner import overlaps
 from .common import table
 
+log = logging.getLogger(__name__)
+
 # Declared columns of the typed health table loaded from a CSV export.
 HEALTH_TABLE_COLUMNS = [
     ("Age", "int"), ("BMI", "float"), ("BloodGlucose_Level", "int"), ("Diabetes", "int"), ("Gender", "string"),
@@ -45,7 +50,7 @@ def csv_to_table(spark: SparkSession, csv_path: str, table_name: str, location:
     view; the table is created if absent and overwritten column by column, with
     explicit casts (decimal text truncates toward zero in integer columns).  A
     table location that overlaps the source file is refused, since the overwrite
-    would delete the input.  Returns a 10-row preview of the loaded table.
+    would delete the input.  Logs ten rows of the loaded table, and returns all of it.
     """
     if overlaps(csv_path, location):
         raise ValueError(f"table location {location} overlaps the source {csv_path}")
@@ -56,7 +61,9 @@ def csv_to_table(spark: SparkSession, csv_path: str, table_name: str, location:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({cols}) USING parquet LOCATION {quote_literal(location)}")
     typed = src.select(*[cast_text(F.col(f"`{c}`"), t).alias(c) for c, t in columns])
     insert_overwrite(spark, table_name, typed)
-    return spark.table(table_name)
+    loaded = spark.table(table_name)
+    log.info("loaded %s, for example %s", table_name, preview(spark, loaded, 10).collect())
+    return loaded
 
 
 def save_source_as_table(spark: SparkSession, data_dir: str, name: str = "health_source") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from .common import table
+from .topics import HEALTH_TOPICS, health_updates, latest_health_state, messages
 
 MEASURES = ["Age", "Hypertension", "Heart_Disease", "BMI", "HbA1c_Level", "BloodGlucose_Level"]
 # Clinical thresholds as extra features: HbA1c of 6.5 or more, glucose of 200 or
@@ -20,9 +21,9 @@ NUMERIC_FEATURES = MEASURES + DERIVED
 CATEGORICAL_FEATURES = ["Gender", "Smoking_History"]
 
 
-def feature_frame(df: DataFrame) -> DataFrame:
+def feature_frame(df: DataFrame, keep=("ID",)) -> DataFrame:
     """Features as the model expects them: doubles (NaN as missing) and trimmed, lower-cased text."""
-    cols = [F.col("ID")]
+    cols = [F.col(c) for c in keep]
     for c in MEASURES:
         v = F.col(c).cast("double")
         cols.append(F.when(~F.isnan(v), v).alias(c))
@@ -70,17 +71,34 @@ def train_risk_model(train: DataFrame, model_path: str | None = None, learner: s
     return model
 
 
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``ID`` and ``p_diabetes`` for every row, one output row per input row."""
-    scored = model.transform(feature_frame(rows))
-    return scored.select("ID", vector_to_array("probability")[1].alias("p_diabetes"))
+def score(model: PipelineModel, rows: DataFrame, keep=("ID",)) -> DataFrame:
+    """The columns to ``keep`` and ``p_diabetes`` for every row, one output row per input row."""
+    scored = model.transform(feature_frame(rows, keep))
+    return scored.select(*keep, vector_to_array("probability")[1].alias("p_diabetes"))
+
+
+def save_risk_model(spark: SparkSession, data_dir: str, model_path: str) -> None:
+    """Train on labelled patients whose ID is not a multiple of 5, and save the model."""
+    h = table(spark, data_dir, "health_records")
+    train_risk_model(h.filter((F.col("ID") % 5 != 0) & F.col("Diabetes").isNotNull()), model_path)
 
 
 def diabetes_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on patients whose ID is not a multiple of 5; score the held-out ones."""
-    h = table(spark, data_dir, "health_records")
-    held_out = (F.col("ID") % 5) == 0
     model_path = run_dir(spark, "diabetes_risk_model")
-    train_risk_model(h.filter(~held_out & F.col("Diabetes").isNotNull()), model_path)
-    model = PipelineModel.load(model_path)
-    return score(model, h.filter(held_out).drop("Diabetes"))
+    save_risk_model(spark, data_dir, model_path)
+    held_out = table(spark, data_dir, "health_records").filter(F.col("ID") % 5 == 0)
+    return score(PipelineModel.load(model_path), held_out.drop("Diabetes"))
+
+
+def score_live_patients(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Diabetes risk of each patient by the current live record, from the saved model in ``model_path``.
+
+    Without a path, a model is trained on the source and saved first.
+    """
+    if model_path is None:
+        model_path = run_dir(spark, "diabetes_risk_model")
+        save_risk_model(spark, data_dir, model_path)
+    live = latest_health_state(health_updates(messages(spark, data_dir, HEALTH_TOPICS)))
+    scored = score(PipelineModel.load(model_path), live, keep=("ID", "updated_at"))
+    return scored.select("ID", "p_diabetes", "updated_at")

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from ..functions.casts import utc_date
 from ..functions.json import decode_json_typed
+from ..operators.keyed_table import newest
 from ..operators.offsets import sessionize
 from ..schemas import HEALTH_TYPES
 from ..session import apply_json_settings, run_dir
 from ..sinks.landing import foreach_batch_sink, parquet_stream_sink
 from ..sources.topic import Topics
 from ..streaming.runner import await_all
-from ..streaming.state import append_batch, resolve_earliest, resolve_last_update, resolve_latest
+from ..streaming.state import append_batch, resolve_earliest, resolve_last_update
 from .common import recorded_topics, table
-from .topics import HEALTH_ORDER, HEALTH_STATE_COLUMNS, HEALTH_TOPICS, health_updates, latest_health_state, source_labels
+from .topics import HEALTH_ORDER, HEALTH_TOPICS, health_state_table, health_updates, latest_health_state, source_labels
 
 
 def windowed_counts(stream: DataFrame, minutes: int = 5) -> DataFrame:
@@ -119,20 +120,19 @@ def stream_session_activity(spark: SparkSession, data_dir: str, topics: Topics |
 def stream_upsert_health_state(spark: SparkSession, data_dir: str, topics: Topics | None = None, base: str | None = None) -> DataFrame:
     """Latest record per patient, merged from the health topics one micro-batch at a time.
 
-    Each batch appends its per-ID winners to a keyed log; the table is the
-    latest winner per ID, so an older message never replaces a newer one and a
-    replayed batch changes nothing.
+    Each batch rewrites the buckets of the keyed table that its patients are
+    in.  An older message never replaces a newer one, and a replayed batch
+    changes nothing.
     """
     apply_json_settings(spark)
     base = base or run_dir(spark, "health_state_stream")
     topics = topics or recorded_topics(data_dir)
-    log = f"{base}/log"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_batch(latest_health_state(health_updates(batch)), log, batch_id)
+        health_state_table(batch.sparkSession, base).merge(latest_health_state(health_updates(batch)), newest(HEALTH_ORDER))
 
     await_all(foreach_batch_sink(topics.stream(spark, HEALTH_TOPICS), merge, f"{base}/checkpoint"))
-    return resolve_latest(spark, log, "ID", HEALTH_ORDER, HEALTH_STATE_COLUMNS)
+    return health_state_table(spark, base).read()
 
 
 def stream_enrich_with_source_label(spark: SparkSession, data_dir: str, topics: Topics | None = None, base: str | None = None) -> DataFrame:

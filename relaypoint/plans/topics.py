@@ -9,6 +9,7 @@ from ..functions.casts import utc_date, utc_hour
 from ..functions.json import (
     decode_json_strings, decode_json_typed, json_kind, json_members, member, parsed, typed_value, with_members,
 )
+from ..operators.keyed_table import KeyedTable, newest
 from ..operators.offsets import with_previous, with_prior_max
 from ..schemas import HEALTH_FIELDS, HEALTH_TYPES, STAFF_FIELDS, STAFF_TYPES
 from ..session import apply_json_settings, run_dir
@@ -363,13 +364,61 @@ def latest_health_state(updates: DataFrame) -> DataFrame:
     return _winner(updates, "ID", fields, [F.col(c) for c in HEALTH_ORDER]).select(*HEALTH_STATE_COLUMNS)
 
 
-def health_current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest record per patient ID over the health topics, merged into a keyed table."""
-    m = messages(spark, data_dir, HEALTH_TOPICS)
-    state = latest_health_state(health_updates(m))
-    path = run_dir(spark, "health_state")
-    state.write.parquet(path)
-    return spark.read.parquet(path)
+HEALTH_STATE_SCHEMA = "ID bigint, " + ", ".join(f"{f} {HEALTH_TYPES[f]}" for f in HEALTH_STATE_FIELDS) + (
+    ", updated_at timestamp, source_topic string, source_partition int, source_offset bigint")
+
+
+def health_state_table(spark: SparkSession, base: str) -> KeyedTable:
+    return KeyedTable(spark, f"{base}/health_state", HEALTH_STATE_SCHEMA, ("ID",))
+
+
+def health_current_state_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Latest record per patient ID over the health topics, merged into the keyed table in ``base``."""
+    state = health_state_table(spark, base or run_dir(spark, "health_state"))
+    state.merge(latest_health_state(health_updates(messages(spark, data_dir, HEALTH_TOPICS))), newest(HEALTH_ORDER))
+    return state.read()
+
+
+HISTORY_FIELDS = HEALTH_STATE_FIELDS + ["Diabetes"]
+HISTORY_COLUMNS = "ID bigint, " + ", ".join(f"{f} {HEALTH_TYPES[f]}" for f in HISTORY_FIELDS) + (
+    ", live_at timestamp, source_topic string, source_partition int, source_offset bigint")
+
+
+def agreed_values(health: DataFrame, fields) -> DataFrame:
+    """Per patient ID, each field's value where all its rows that have one agree."""
+    g = health.groupBy("ID").agg(*(F.struct(F.min(f).alias("lo"), F.max(f).alias("hi")).alias(f) for f in fields))
+    return g.select("ID", *(F.when(F.col(f)["lo"] == F.col(f)["hi"], F.col(f)["lo"]).alias(f) for f in fields))
+
+
+def merge_live_into_patient_history(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """One current row per patient: the live record where there is one, with the diabetes label of the source.
+
+    The table in ``base`` lasts.  It is filled from the source once.  Each row keeps
+    the position of its live record, so an older message changes nothing,
+    whatever the order in which messages come.
+    """
+    history = KeyedTable(spark, f"{base or run_dir(spark, 'patient_history')}/patients", HISTORY_COLUMNS, ("ID",))
+    if not history.exists():
+        history.merge(agreed_values(table(spark, data_dir, "health_records"), HISTORY_FIELDS), lambda old, new: F.struct(
+            new["ID"].alias("ID"), *(new[f].alias(f) for f in HISTORY_FIELDS), F.lit(None).cast("timestamp").alias("live_at"),
+            F.lit(None).cast("string").alias("source_topic"), F.lit(None).cast("int").alias("source_partition"),
+            F.lit(None).cast("long").alias("source_offset")))
+    merge_live_records(history, latest_health_state(health_updates(messages(spark, data_dir, HEALTH_TOPICS))))
+    return history.read().select("ID", *HEALTH_STATE_FIELDS, "Diabetes", "live_at")
+
+
+def merge_live_records(history: KeyedTable, live: DataFrame) -> None:
+    """Merge current live records into the patient history; labels stay."""
+    order = ["live_at", "source_offset", "source_partition", "source_topic"]
+
+    def result(old, new):
+        row = F.struct(new["ID"].alias("ID"), *(new[f].alias(f) for f in HEALTH_STATE_FIELDS), old["Diabetes"].alias("Diabetes"),
+                       *(new[c].alias(c) for c in ("live_at", "source_topic", "source_partition", "source_offset")))
+        place = lambda r: F.struct(*(r[c] for c in order))
+        newer = new.isNotNull() & (old.isNull() | old["live_at"].isNull() | (place(new) > place(old)))
+        return F.when(newer, row).otherwise(old)
+
+    history.merge(live.withColumnRenamed("updated_at", "live_at"), result)
 
 
 def staff_updates(m: DataFrame) -> DataFrame:
@@ -379,14 +428,19 @@ def staff_updates(m: DataFrame) -> DataFrame:
     return typed.filter(F.col("ID").isNotNull())
 
 
-def staff_current_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest record per staff ID from staff messages of the shared topic."""
-    u = staff_updates(messages(spark, data_dir, [MIXED_TOPIC]))
-    fields = [f for f in STAFF_FIELDS if f != "ID"] + ["updated_at"]
-    state = _winner(u, "ID", fields, [F.col("updated_at"), F.col("offset"), F.col("partition")])
-    path = run_dir(spark, "staff_state")
-    state.select("ID", *fields).write.parquet(path)
-    return spark.read.parquet(path)
+STAFF_STATE_SCHEMA = "ID bigint, " + ", ".join(f"{f} {STAFF_TYPES[f]}" for f in STAFF_FIELDS if f != "ID") + (
+    ", updated_at timestamp, source_offset bigint, source_partition int")
+
+
+def staff_current_state_upsert(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Latest record per staff ID from staff messages of the shared topic, merged into the keyed table in ``base``."""
+    u = staff_updates(messages(spark, data_dir, [MIXED_TOPIC])).withColumnsRenamed(
+        {"offset": "source_offset", "partition": "source_partition"})
+    order = ["updated_at", "source_offset", "source_partition"]
+    fields = [f for f in STAFF_FIELDS if f != "ID"]
+    state = KeyedTable(spark, f"{base or run_dir(spark, 'staff_state')}/staff_state", STAFF_STATE_SCHEMA, ("ID",))
+    state.merge(_winner(u, "ID", fields + order, [F.col(c) for c in order]), newest(order))
+    return state.read().select("ID", *fields, "updated_at")
 
 
 def source_labels(health: DataFrame) -> DataFrame:

@@ -17,14 +17,6 @@ def append_batch(batch: DataFrame, log_path: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
 
-def resolve_latest(spark: SparkSession, log_path: str, key: str, order, columns) -> DataFrame:
-    """The row with the greatest ``order`` per ``key`` over the whole log."""
-    log = spark.read.parquet(log_path)
-    fields = [c for c in columns if c != key]
-    g = log.groupBy(key).agg(F.max_by(F.struct(*fields), F.struct(*[F.col(c) for c in order])).alias("_w"))
-    return g.select(key, *[F.col(f"_w.{c}").alias(c) for c in fields])
-
-
 def resolve_earliest(spark: SparkSession, log_path: str, key: str, order, columns) -> DataFrame:
     """The row with the smallest ``order`` per ``key`` over the whole log."""
     log = spark.read.parquet(log_path)
