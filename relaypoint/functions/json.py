@@ -32,18 +32,26 @@ def once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def one_document(text: Column, typ: str) -> Column:
-    """Text decoded as ``typ``; null unless it is exactly one valid JSON document.
-
-    Spark's parser stops at the end of the first document, so the text is read
-    as a part of a larger one.  It stands there twice, once in an object and
-    once in an array.  Text that closes one of them early breaks the other.  Its
-    hash at the end, which no text can hold itself, tells that all of it was read.
+def within_document(text: Column, typ: str, again: str, use) -> Column:
+    """``use(documents, again)`` for text decoded as an array of one ``typ``, and as ``again``.
+
+    Null unless the text is exactly one valid JSON document.  Spark's parser
+    stops at the end of the first document, so the text is read as a part of a
+    larger one.  It stands there twice, once in an object and once in an array.
+    Text that closes one of them early breaks the other.  Its hash at the end,
+    which no text can hold itself, tells that all of it was read.
     """
     mark = F.xxhash64(text)
     wrapped = F.concat(F.lit('{"again":{"d":'), text, F.lit('},"documents":['), text, F.lit('],"mark":'), mark.cast("string"), F.lit("}"))
-    decoded = F.from_json(wrapped, f"struct<documents: array<{typ}>, mark: bigint>", PARSE_ONCE)
-    return once(decoded, lambda d: F.when((F.size(d["documents"]) == 1) & (d["mark"] == mark), F.get(d["documents"], 0)))
+    other = f"again: struct<d: {again}>, " if again else ""
+    decoded = F.from_json(wrapped, f"struct<{other}documents: array<{typ}>, mark: bigint>", PARSE_ONCE)
+    return once(decoded, lambda d: F.when(
+        (F.size(d["documents"]) == 1) & (d["mark"] == mark), use(F.get(d["documents"], 0), d["again"]["d"] if again else None)))
+
+
+def one_document(text: Column, typ: str) -> Column:
+    """Text decoded as ``typ``; null unless it is exactly one valid JSON document."""
+    return within_document(text, typ, "", lambda document, _: document)
 
 
 def payload_text(binary: Column) -> Column:
