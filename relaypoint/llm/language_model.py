@@ -1,13 +1,17 @@
 """Score texts with a log-bilinear language model trained by noise-contrastive estimation.
 
-Words fall into classes: the most frequent ones have a class each, the others
-share classes by their last two bytes.  The model predicts each word's class
-from the two classes before it, as a bilinear form of learned vectors.  Each
-task trains on its own share of all training documents, telling real words from
-noise drawn by frequency, which needs no normalisation; the tasks' models are
-then averaged.  Scores are normalised: matrix products give each distinct
-context its probabilities over all classes.  Within a class, a word counts by
-its smoothed frequency.
+The vocabulary grows with the cube root of the corpus.  Each of its words has
+learned vectors, both as context and as the word to predict; words outside it
+share vectors by their last two bytes.  A word is predicted in two steps from
+the two words before it, each a bilinear form of vectors: first its class, then
+the word within its class.  The most frequent words have a class each, the
+others share classes by their last two bytes.
+
+Texts are encoded once.  Each task trains on its own share of all training
+documents, telling real words from noise drawn by frequency, which needs no
+normalisation; each vector is then averaged over the tasks that met its word.
+Scores are normalised: matrix products give every context its probabilities
+over all classes, and over all words of the class.
 """
 
 from __future__ import annotations
@@ -27,16 +31,17 @@ from .common import per_batch, stage
 
 END = b""  # the token after each text's last word
 SMOOTHING = 0.1
-OWN_CLASS = 320  # words with a class of their own
-SHARED_CLASSES = 192
+OWN_CLASS = 96  # words with a class of their own
+SHARED_CLASSES = 160
 CLASSES = OWN_CLASS + SHARED_CLASSES
-START = CLASSES  # stands before a text's first word
-# Words whose counts go to every task.  Counts of the others are joined.
-KNOWN_WORDS = 50_000
+# The vocabulary has at most this many words for each unit of the cube root of the number of tokens.
+WORDS_PER_ROOT = 128
 WIDTH = 16
-NOISE = 64
+NOISE = 32
 BATCH = 4096
-RATE = 0.1
+RATE = 0.05
+# No vector gets longer, so that no probability leaves the range of single precision.
+LONGEST = 5
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -44,33 +49,41 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-class Endings(dict):
-    """The shared class of words by their last two bytes, remembered."""
+def shared_class(word: bytes) -> int:
+    """The place among the shared classes of a word, by its last two bytes."""
+    return zlib.crc32(word[-2:]) % SHARED_CLASSES
+
+
+class Others(dict):
+    """The symbols of words outside the vocabulary by their last two bytes, remembered."""
 
     def __missing__(self, ending: bytes) -> int:
-        found = self[ending] = OWN_CLASS + zlib.crc32(ending) % SHARED_CLASSES
+        found = self[ending] = CLASSES + shared_class(ending)
         return found
 
 
 @dataclass
 class Vocabulary:
-    """Frequent words with their counts, most frequent first, and the classes of all words."""
+    """Words and classes as numbers, called symbols.
+
+    Symbols below ``OWN_CLASS`` are the most frequent words.  Then come the
+    shared classes, then for each of these all words outside the vocabulary,
+    then the other words of the vocabulary, and last the start of a text.
+    """
 
-    places: dict[bytes, int]
-    counts: np.ndarray
+    symbols: dict[bytes, int]
+    counts: np.ndarray  # tokens of each symbol
+    classes: np.ndarray  # class of each symbol
+    outside: np.ndarray  # smoothed counts of the words outside the vocabulary, for each shared class
     n_tokens: int
     n_words: int
-    class_counts: np.ndarray  # tokens of each class
-    class_masses: np.ndarray  # smoothed counts of all words of a shared class; 1 for a class of one word
-    endings: Endings = field(default_factory=Endings)
+    others: Others = field(default_factory=Others)
 
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place among the frequent ones, or -1, and its class."""
-        place = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
-        classes = place.copy()
-        other = np.flatnonzero((place < 0) | (place >= OWN_CLASS))
-        classes[other] = [self.endings[words[i][-2:]] for i in other.tolist()]
-        return place, classes
+    def look_up(self, words: list[bytes]) -> np.ndarray:
+        found = np.fromiter(map(self.symbols.get, words, repeat(-1)), np.int32, len(words))
+        missing = np.flatnonzero(found < 0)
+        found[missing] = [self.others[words[i][-2:]] for i in missing.tolist()]
+        return found
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -88,138 +101,235 @@ def count_words(docs: DataFrame) -> DataFrame:
     return per_batch(docs.select("text"), counter, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def make_vocabulary(words: list[tuple[bytes, int]], totals: np.ndarray, sizes: np.ndarray) -> Vocabulary:
+    """``words`` with their counts; ``totals`` and ``sizes`` are tokens and distinct words of each shared class."""
+    words = sorted(words, key=lambda w: (-w[1], w[0]))
+    n_tokens, n_words = int(totals.sum()), int(sizes.sum())
+    first = CLASSES + SHARED_CLASSES
+    place = lambda i: i if i < OWN_CLASS else first + i - OWN_CLASS
+    n = first + max(0, len(words) - OWN_CLASS) + 1
+    counts, classes = np.zeros(n), np.arange(n)
+    outside, left, shared = totals.astype(float), sizes.astype(float), totals.astype(float)
+    for i, (word, times) in enumerate(words):
+        c = shared_class(word)
+        counts[place(i)] = times
+        outside[c], left[c] = outside[c] - times, left[c] - 1
+        if i < OWN_CLASS:
+            shared[c] -= times
+        else:
+            classes[place(i)] = OWN_CLASS + c
+    counts[OWN_CLASS:CLASSES], counts[CLASSES:first] = shared, outside
+    classes[CLASSES:first] = np.arange(OWN_CLASS, CLASSES)
+    return Vocabulary({w: place(i) for i, (w, _) in enumerate(words)}, counts, classes,
+                      outside + SMOOTHING * (left + 1), n_tokens, n_words)  # one more for words never seen
+
+
 def read_vocabulary(counted: DataFrame) -> Vocabulary:
-    """The parts of the word counts that have a fixed size."""
-    top = counted.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    """The most frequent words; the rest of the word counts stays where it is."""
     shared = F.pmod(F.crc32(F.substring("word", -2, 2)), F.lit(SHARED_CLASSES))
-    counts, sizes = np.zeros(CLASSES), np.zeros(CLASSES)
+    totals, sizes = np.zeros(SHARED_CLASSES), np.zeros(SHARED_CLASSES)
     for r in counted.groupBy(shared.cast("int").alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("k")).collect():
-        counts[OWN_CLASS + r.c], sizes[OWN_CLASS + r.c] = r.n, r.k
-    n_tokens, n_words = int(counts.sum()), int(sizes.sum())
-    for i, r in enumerate(top[:OWN_CLASS]):
-        c = OWN_CLASS + zlib.crc32(bytes(r.word)[-2:]) % SHARED_CLASSES
-        counts[i], counts[c], sizes[c] = r.n, counts[c] - r.n, sizes[c] - 1
-    masses = counts + SMOOTHING * (sizes + 1)  # one more for words never seen
-    masses[:OWN_CLASS] = 1
-    return Vocabulary({bytes(r.word): i for i, r in enumerate(top)}, np.array([r.n for r in top], np.float64),
-                      n_tokens, n_words, counts, masses)
+        totals[r.c], sizes[r.c] = r.n, r.k
+    # Words by the size of their count, in steps of about 2 %: how low may a count be for the words to fit?
+    step = F.floor(F.log("n") * 50)
+    room, lowest = WORDS_PER_ROOT * np.cbrt(totals.sum()), None
+    for r in sorted(counted.groupBy(step.alias("s")).count().collect(), key=lambda r: -r.s):
+        room -= r["count"]
+        if room < 0:
+            break
+        lowest = r.s
+    words = [] if lowest is None else counted.where(step >= lowest).select("word", "n").collect()
+    return make_vocabulary([(bytes(r.word), r.n) for r in words], totals, sizes)
 
 
 class Model:
-    """Vectors of the two context places and of the predicted class, and a bias per class."""
+    """For each symbol: its vectors as the second last and the last word, as the one to predict, and a bias."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        n, random = len(vocabulary.counts), np.random.default_rng(1)
+        self.classes = vocabulary.classes
+        shares = (vocabulary.counts + 1).astype(np.float64)
+        shares[:CLASSES] /= shares[:CLASSES].sum()
+        shares[CLASSES:] /= shares[CLASSES:].sum()
+        self.log_shares = np.log(shares).astype(np.float32)
+        self.drawn_from = [np.cumsum(shares[:CLASSES]), np.cumsum(shares[CLASSES:-1])]
+        self.rows = random.normal(0, 0.1, (n, 3 * WIDTH + 1)).astype(np.float32)
+        self.rows[:, -1] = self.log_shares
+        self.far, self.near, self.out = (self.rows[:, i * WIDTH: (i + 1) * WIDTH] for i in range(3))
+        self.bias = self.rows[:, -1]
+
+    def start_training(self) -> None:
+        self.squares = [np.ones((len(self.rows), w), np.float32) for w in (WIDTH, WIDTH, WIDTH + 1)]
+        self.met = np.zeros(len(self.rows))
+
+    def step(self, part: int, at: np.ndarray, slopes: np.ndarray) -> None:
+        """Move the rows ``at``, each by its summed slopes, less the further it has moved before."""
+        order = np.argsort(at)
+        at = at[order]
+        firsts = np.flatnonzero(np.diff(at, prepend=-1))
+        at, slopes = at[firsts], np.add.reduceat(slopes[order], firsts)
+        self.squares[part][at] += slopes ** 2
+        self.rows[at, part * WIDTH: part * WIDTH + slopes.shape[1]] += RATE * slopes / np.sqrt(self.squares[part][at])
+
+    def contrast(self, context: np.ndarray, real: np.ndarray, within: int, random: np.random.Generator) -> np.ndarray:
+        """Learn to tell ``real`` symbols from ``NOISE`` ones drawn once for all; returns the contexts' slopes."""
+        drawn = np.searchsorted(self.drawn_from[within], random.random(NOISE)).clip(max=len(self.drawn_from[within]) - 1)
+        drawn += within * CLASSES
+        out, fake_out, shift = self.out[real], self.out[drawn], np.float32(np.log(NOISE))
+        up = np.einsum("ij,ij->i", context, out) + self.bias[real] - self.log_shares[real] - shift
+        down = context @ fake_out.T + (self.bias[drawn] - self.log_shares[drawn] - shift)
+        up, down = 1 / (1 + np.exp(up)), -1 / (1 + np.exp(-down))
+        slopes = np.concatenate([np.column_stack([up[:, None] * context, up]),
+                                 np.column_stack([down.T @ context, down.sum(axis=0)])])
+        self.step(2, np.concatenate([real, drawn]), slopes)
+        return up[:, None] * out + down @ fake_out
+
+    def train(self, before2: np.ndarray, before1: np.ndarray, word: np.ndarray, random: np.random.Generator) -> None:
+        context = self.far[before2] + self.near[before1]
+        slopes = self.contrast(context, self.classes[word], 0, random)
+        inner = np.flatnonzero(word >= CLASSES)
+        if len(inner):
+            slopes[inner] += self.contrast(context[inner], word[inner], 1, random)
+        self.step(0, before2, slopes)
+        self.step(1, before1, slopes)
+        n = len(self.met)
+        self.met += np.bincount(word, minlength=n) + np.bincount(before1[before1 == n - 1], minlength=n)
+        self.met[OWN_CLASS:CLASSES] += np.bincount(self.classes[word[inner]], minlength=CLASSES)[OWN_CLASS:CLASSES]
+
+    def start_scoring(self) -> None:
+        for vectors in (self.far, self.near, self.out):
+            vectors *= np.minimum(1, LONGEST / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
+        order = np.argsort(self.classes[CLASSES:-1], kind="stable") + CLASSES
+        members = np.split(order, np.searchsorted(self.classes[order], np.arange(OWN_CLASS + 1, CLASSES)))
+        self.place = np.arange(len(self.rows))
+        for mine in members:
+            self.place[mine] = np.arange(len(mine))
+        self.groups = [(self.out[mine].T.copy(), self.bias[mine]) for mine in (np.arange(CLASSES), *members)]
+
+    def log_shares_of(self, context: np.ndarray, group: int, place: np.ndarray) -> np.ndarray:
+        """Log probability of the symbol at ``place`` in a group, for each context."""
+        (out, bias), found = self.groups[group], np.empty(len(context), np.float32)
+        for i in range(0, len(context), 512):  # what fits into a processor's cache
+            scores = context[i: i + 512] @ out
+            scores += bias
+            chosen = scores[np.arange(len(scores)), place[i: i + 512]]
+            found[i: i + 512] = chosen - np.log(np.exp(scores, out=scores) @ np.ones(len(bias), np.float32))
+        return found
+
+    def log_probabilities(self, before2: np.ndarray, before1: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Normalised natural log probability of each symbol after its context."""
+        context, classes = self.far[before2] + self.near[before1], self.classes[word]
+        found = self.log_shares_of(context, 0, classes)
+        order = np.argsort(classes, kind="stable")
+        cuts = np.searchsorted(classes[order], np.arange(OWN_CLASS, CLASSES + 1))
+        for group, (low, high) in enumerate(zip(cuts, cuts[1:]), 1):
+            if low < high:
+                at = order[low:high]
+                found[at] += self.log_shares_of(context[at], group, self.place[word[at]])
+        return found
 
-    SHAPES = ((CLASSES + 1, WIDTH), (CLASSES + 1, WIDTH), (CLASSES, WIDTH), (CLASSES,))
 
-    def __init__(self, class_counts: np.ndarray):
-        random = np.random.default_rng(1)
-        self.noise = (class_counts + 1) / (class_counts + 1).sum()
-        self.parts = [random.normal(0, 0.1, s) for s in self.SHAPES[:3]] + [np.log(self.noise)]
-        self.squares = [np.full(s, 1e-2) for s in self.SHAPES]
+def contexts(symbols: np.ndarray, sizes: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two symbols before each token, and its own, over several texts of ``sizes`` tokens, one after another."""
+    firsts = np.cumsum(sizes) - sizes
+    before1, before2 = np.roll(symbols, 1), np.roll(symbols, 2)
+    before1[firsts] = before2[firsts] = start
+    before2[firsts[sizes > 1] + 1] = start
+    return before2, before1, symbols
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self.parts])
 
-    def load(self, flat: np.ndarray) -> None:
-        cuts = np.cumsum([p.size for p in self.parts])[:-1]
-        self.parts = [p.reshape(s) for p, s in zip(np.split(flat, cuts), self.SHAPES)]
+def pieces(batch: pa.RecordBatch, column: int, start: int):
+    """The contexts of a batch of encoded texts, a thousand texts at a time, with the texts' sizes."""
+    for i in range(0, len(batch), 1000):
+        some = batch.column(column).slice(i, 1000)
+        sizes = np.diff(some.offsets.to_numpy())
+        yield contexts(some.flatten().to_numpy().astype(np.int64), sizes, start), sizes
 
-    def train(self, before2: np.ndarray, before1: np.ndarray, word: np.ndarray, random: np.random.Generator) -> None:
-        """One step: real classes against ``NOISE`` classes drawn once for the whole step."""
-        far, near, out, bias = self.parts
-        context = far[before2] + near[before1]
-        drawn = random.choice(CLASSES, NOISE, p=self.noise)
-        log_noise = np.log(NOISE * self.noise)
-        real = (context * out[word]).sum(axis=1) + bias[word] - log_noise[word]
-        fake = context @ out[drawn].T + bias[drawn] - log_noise[drawn]
-        up, down = 1 / (1 + np.exp(real)), -1 / (1 + np.exp(-fake))
-        to_context = up[:, None] * out[word] + down @ out[drawn]
-        sum_by = lambda at, rows, n: np.stack([np.bincount(at, rows[:, i], n) for i in range(WIDTH)], axis=1)
-        to_out, to_bias = sum_by(word, up[:, None] * context, CLASSES), np.bincount(word, up, CLASSES)
-        np.add.at(to_out, drawn, down.T @ context)
-        np.add.at(to_bias, drawn, down.sum(axis=0))
-        slopes = (sum_by(before2, to_context, CLASSES + 1), sum_by(before1, to_context, CLASSES + 1), to_out, to_bias)
-        for part, square, slope in zip(self.parts, self.squares, slopes):
-            slope = slope / len(word)
-            square += slope ** 2
-            part += RATE * slope / np.sqrt(square)
 
-    def log_probabilities(self, before2: np.ndarray, before1: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Normalised natural log probability of each class after its context."""
-        far, near, out, bias = self.parts
-        contexts, where = np.unique(before2 * (CLASSES + 1) + before1, return_inverse=True)
-        a, b = np.divmod(contexts, CLASSES + 1)
-        total, columns = np.empty(len(contexts)), out.T.astype(np.float32)
-        for i in range(0, len(contexts), BATCH):
-            scores = (far[a[i: i + BATCH]] + near[b[i: i + BATCH]]).astype(np.float32) @ columns + bias.astype(np.float32)
-            top = scores.max(axis=1)
-            total[i: i + BATCH] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
-        return (far @ out.T)[before2, word] + (near @ out.T)[before1, word] + bias[word] - total[where]
-
-
-def contexts(classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two classes before each token, and its own, over several texts."""
-    word = np.concatenate(classes)
-    padded = np.concatenate([np.concatenate([[START, START], c]) for c in classes])
-    firsts = np.cumsum([0, *(len(c) for c in classes[:-1])])
-    shift = np.zeros(len(word), np.int64)
-    shift[firsts] = 2
-    at = np.arange(len(word)) + np.cumsum(shift)
-    return padded[at - 2], padded[at - 1], word
-
-
-def train(docs: DataFrame, vocabulary: Vocabulary) -> Model:
-    """Average of the models that the tasks train, each over all its documents, weighted by their tokens."""
-
-    def run(batches):
-        model, random, seen = Model(vocabulary.class_counts), np.random.default_rng(2), 0
+def packed(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as bytes."""
+    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.itemsize * rows.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())])
+
+
+def unpacked(values: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(values), np.float32).reshape(len(values), -1)
+
+
+def train(encoded: DataFrame, vocabulary: Vocabulary) -> Model:
+    """Each symbol's average over the tasks' models, weighted by how often the task met it."""
+    schema = "symbol int, met double, vectors binary"
+    names = ["symbol", "met", "vectors"]
+
+    def learn(batches):
+        model, random = Model(vocabulary), np.random.default_rng(2)
+        model.start_training()
         for batch in batches:
-            for i in range(0, len(batch), 1000):
-                texts = batch.column(0).slice(i, 1000).to_pylist()
-                before2, before1, word = contexts([vocabulary.look_up(tokens(t))[1] for t in texts])
+            for (before2, before1, word), _ in pieces(batch, 0, len(model.rows) - 1):
                 order = random.permutation(len(word))
                 for j in range(0, len(word), BATCH):
                     some = order[j: j + BATCH]
                     model.train(before2[some], before1[some], word[some], random)
-                seen += len(word)
-        if seen:
-            flat = model.flat()
-            yield pa.RecordBatch.from_pydict({"i": np.arange(len(flat)), "total": flat * seen, "weight": np.full(len(flat), float(seen))})
-
-    model = Model(vocabulary.class_counts)
-    parts = docs.select("text").mapInArrow(run, "i bigint, total double, weight double").groupBy("i").agg(
-        (F.sum("total") / F.sum("weight")).alias("value")).toPandas().sort_values("i")
+        met = np.flatnonzero(model.met)
+        yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(model.met[met]), packed(model.rows[met])], names)
+
+    def average(batches):
+        width = 3 * WIDTH + 1
+        total, weight = np.zeros((len(vocabulary.counts), width)), np.zeros(len(vocabulary.counts))
+        for batch in batches:
+            at, met = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            np.add.at(weight, at, met)
+            np.add.at(total, at, unpacked(batch.column(2).to_pylist()) * met[:, None])
+        met = np.flatnonzero(weight)
+        rows = (total[met] / weight[met, None]).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(weight[met]), packed(rows)], names)
+
+    model = Model(vocabulary)
+    parts = encoded.select("symbols").mapInArrow(learn, schema).repartition("symbol").mapInArrow(average, schema).toArrow()
     if len(parts):
-        model.load(parts["value"].to_numpy())
+        model.rows[parts["symbol"].to_numpy()] = unpacked(parts["vectors"].to_pylist())
     return model
 
 
-def scorer(vocabulary: Vocabulary, model: Model):
-    """Scores what the tasks know, and lists the words whose counts they lack."""
-    logs = np.append(np.log10(vocabulary.counts + SMOOTHING), 0)  # the last one stands for words not among them
-    masses = np.log10(vocabulary.class_masses)
-    rare = pa.map_(pa.binary(), pa.int64())
-
-    def score(texts: list[str | None]) -> list[tuple]:
-        words = [tokens(t) for t in texts]
-        places, classes = zip(*map(vocabulary.look_up, words))
-        by_class = model.log_probabilities(*contexts(list(classes))) / np.log(10) - masses[np.concatenate(classes)]
-        rows, at = [], 0
-        for mine, place, kinds in zip(words, places, classes):
-            known, missing = logs[place], place < 0
-            # A class of one word leaves nothing to choose within it.
-            within = known[kinds >= OWN_CLASS].sum()
-            rows.append((len(mine), int((~missing).sum()), float(known.sum()), float(by_class[at: at + len(mine)].sum() + within),
-                         list(Counter(mine[i] for i in np.flatnonzero(missing)).items())))
-            at += len(mine)
-        return rows
+def encoder(vocabulary: Vocabulary):
+    """Texts as symbols, their word counts as far as the vocabulary has them, and the words that it lacks."""
+    outside = range(CLASSES, CLASSES + SHARED_CLASSES)
+    logs = np.log10(vocabulary.counts + SMOOTHING)
+    logs[outside] = 0
+    masses = np.zeros(len(logs))
+    masses[outside] = np.log10(vocabulary.outside)
+
+    def encode(text: str | None) -> tuple:
+        words = tokens(text)
+        symbols = vocabulary.look_up(words)
+        missing = np.flatnonzero((symbols >= outside.start) & (symbols < outside.stop))
+        return (symbols, len(words) - len(missing), float(logs[symbols].sum()), float(masses[symbols[missing]].sum()),
+                list(Counter([words[i] for i in missing.tolist()]).items()))
+
+    kinds = (pa.list_(pa.int32()), pa.int64(), pa.float64(), pa.float64(), pa.map_(pa.binary(), pa.int64()))
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = list(zip(*map(encode, batch.column(3).to_pylist()))) or [()] * len(kinds)
+        return pa.RecordBatch.from_arrays(
+            [*(batch.column(i) for i in range(3)), *(pa.array(list(c), k) for c, k in zip(columns, kinds))],
+            ["row", "doc_id", "held_out", "symbols", "n_known", "known_log", "outside_log", "rare"])
+
+    return run
+
+
+def scorer(model: Model):
+    """Log10 probability of each encoded text."""
+    model.start_scoring()
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [r for i in range(0, len(batch), 1000) for r in score(batch.column(3).slice(i, 1000).to_pylist())]
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare)
+        sums, lengths = [np.zeros(0)], [np.zeros(0, np.int64)]
+        for at, sizes in pieces(batch, 1, len(model.rows) - 1):
+            found = model.log_probabilities(*at).astype(np.float64) / np.log(10)
+            sums.append(np.add.reduceat(found, np.cumsum(sizes) - sizes))
+            lengths.append(sizes.astype(np.int64))
         return pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i in range(3)), *(pa.array(list(c), k) for c, k in zip(zip(*rows), kinds))] if rows
-            else [*(batch.column(i) for i in range(3)), *(pa.array([], k) for k in kinds)],
-            ["row", "doc_id", "held_out", "n_tokens", "n_known", "known_log", "model_log", "rare"])
+            [batch.column(0), pa.array(np.concatenate(lengths)), pa.array(np.concatenate(sums)), *(batch.column(i) for i in range(2, 7))],
+            ["row", "n_tokens", "symbols_log", "doc_id", "held_out", "n_known", "known_log", "outside_log"])
 
     return run
 
@@ -232,27 +342,31 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     one by one; columns other than ``doc_id`` and ``text`` are ignored.
     """
     rows = docs.select("doc_id", held_out.alias("held_out"), "text")
-    learned = rows.where("not held_out")
-    counted = stage(count_words(learned), "word-counts")
+    counted = stage(count_words(rows.where("not held_out")), "word-counts")
     vocabulary = read_vocabulary(counted)
-    model = train(learned, vocabulary)
-    schema = ("row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, known_log double, "
-              "model_log double, rare map<binary, bigint>")
     numbered = rows.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "held_out", "text")
-    scored = stage(per_batch(numbered, scorer, schema, vocabulary, model), "scores")
+    encoded = stage(per_batch(
+        numbered, encoder, "row bigint, doc_id bigint, held_out boolean, symbols array<int>, n_known bigint, "
+        "known_log double, outside_log double, rare map<binary, bigint>", vocabulary), "encoded-texts")
+    model = train(encoded.where("not held_out"), vocabulary)
+    scored = per_batch(
+        encoded.select("row", "symbols", "doc_id", "held_out", "n_known", "known_log", "outside_log"), scorer,
+        "row bigint, n_tokens bigint, symbols_log double, doc_id bigint, held_out boolean, n_known bigint, "
+        "known_log double, outside_log double", model)
     rare = (
-        scored.select("row", F.explode("rare").alias("word", "times")).join(counted, "word", "left")
+        encoded.select("row", F.explode("rare").alias("word", "times")).join(counted, "word", "left")
         .groupBy("row").agg(
             F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
             F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_log"))
     )
     total = float(np.log10(vocabulary.n_tokens + SMOOTHING * (vocabulary.n_words + 1)))
     rest = F.coalesce("rare_log", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
         (F.col("known_log") + rest - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("model_log") + rest).alias("score"))
+        # Outside the vocabulary, words with the same ending are told apart by their counts.
+        (F.col("symbols_log") + rest - F.col("outside_log")).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
