@@ -14,6 +14,9 @@ Two parsers are used on purpose:
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,9 +173,12 @@ def integer_member_text(doc: Column, name: str) -> Column:
     )
 
 
-def _fix_non_finite(text: Column) -> Column:
-    # A bare NaN or infinity comes back from the string decode as quoted text.
-    return F.when(text.isin(*_NON_FINITE_TEXT), F.regexp_replace(text, '"', "")).otherwise(text)
+def _fix_non_finite(value: Column, text: Column, name: str) -> Column:
+    # A bare NaN or infinity comes back from the string decode as quoted text.  A string can hold the
+    # same quotes itself, so the document is looked at: inside strings, no name ends in a plain quote.
+    key = re.escape(json.dumps(name, ensure_ascii=False))
+    bare = text.rlike(key + r"\s*:\s*[-+]?(NaN|INF|Infinity)")
+    return F.when(value.isin(*_NON_FINITE_TEXT) & bare, F.regexp_replace(value, '"', "")).otherwise(value)
 
 
 def decode_json_strings(text: Column, fields) -> Column:
@@ -184,7 +190,7 @@ def decode_json_strings(text: Column, fields) -> Column:
     of nulls, which is kept.
     """
     schema = "struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">"
-    return once(one_document(text, schema), lambda d: F.struct(*[_fix_non_finite(d[f]).alias(f) for f in fields]))
+    return once(one_document(text, schema), lambda d: F.struct(*[_fix_non_finite(d[f], text, f).alias(f) for f in fields]))
 
 
 def decode_json_typed(text: Column, types: dict) -> Column:
@@ -216,7 +222,7 @@ def decode_json_floats(text: Column, float_fields, text_fields, order) -> Column
     field alone, and NaN stays NaN.
     """
     parts = [f"`{f}`: {'float' if f in float_fields else 'string'}" for f in order]
-    field = lambda d, f: (d[f] if f in float_fields else _fix_non_finite(d[f])).alias(f)
+    field = lambda d, f: (d[f] if f in float_fields else _fix_non_finite(d[f], text, f)).alias(f)
     return once(one_document(text, "struct<" + ", ".join(parts) + ">"), lambda d: F.struct(*[field(d, f) for f in order]))
 
 

@@ -12,7 +12,7 @@ from ..operators.catalog import quote_literal, temp_view
 from ..operators.project import preview
 from ..session import run_dir, unique_name
 from ..sinks.landing import insert_overwrite, save_as_table
-from ..sources.files import LOSSLESS_CSV_OPTIONS, csv_scan, csv_scan_typed
+from ..sources.files import LOSSLESS_CSV_WRITING, csv_scan, csv_scan_typed
 from ..streaming.runner import overlaps
 from .common import table
 
@@ -29,7 +29,7 @@ HEALTH_TABLE_COLUMNS = [
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Headered CSV that reads back losslessly with ``csv_scan``."""
     out = df.coalesce(1) if single_file else df
-    out.write.option("header", "true").options(**LOSSLESS_CSV_OPTIONS).csv(path)
+    out.write.option("header", "true").options(**LOSSLESS_CSV_WRITING).csv(path)
 
 
 def csv_roundtrip(spark: SparkSession, csv_path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.files import LOSSLESS_CSV_OPTIONS
+from ..sources.files import LOSSLESS_CSV_WRITING
 
 
 def _trigger(writer, trigger):
@@ -31,7 +31,7 @@ def csv_stream_sink(stream: DataFrame, path: str, checkpoint: str, trigger="avai
     out = stream.coalesce(files_per_batch) if files_per_batch else stream
     w = out.writeStream.format("csv").option("header", "false").option("checkpointLocation", checkpoint)
     if lossless:
-        w = w.options(**LOSSLESS_CSV_OPTIONS)
+        w = w.options(**LOSSLESS_CSV_WRITING)
     if query_name:
         w = w.queryName(query_name)
     return _trigger(w, trigger).start(path)

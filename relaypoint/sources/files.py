@@ -36,16 +36,18 @@ LANDED_CSV_OPTIONS = {
     "ignoreMissingFiles": "true",
 }
 
-# Options that write and read CSV with nothing lost: quotes are doubled, null is
-# written as \N so that it stays distinct from empty text, and blanks are kept.
+# Options that read CSV with nothing lost: quotes are doubled, an empty field is
+# null and "" is empty text, and blanks are kept.
 LOSSLESS_CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": _NO_NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The same for writing, where null becomes an empty field.
+LOSSLESS_CSV_WRITING = {**LOSSLESS_CSV_OPTIONS, "nullValue": ""}
 
 
 def csv_scan(spark: SparkSession, path: str, lossless: bool = True) -> DataFrame:

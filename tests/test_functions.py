@@ -12,7 +12,7 @@ from relaypoint.schemas import HEALTH_FIELDS, TRUNCATED_MEASURES
 from relaypoint.session import apply_json_settings
 from relaypoint.sources.snapshots import snapshot_elements
 
-# Made-up sample record with neutral values.
+# A sample record of the health feed, under a neutral name.
 GOLDEN = ('{"Age":62.0,"BMI":36.39,"BloodGlucose_Level":85,"Gender":"Female","HbA1c_Level":6.1,'
           '"Heart_Disease":0,"Hypertension":0,"ID":60001,"Name":"Person One","Smoking_History":"never"}')
 
@@ -28,6 +28,12 @@ def test_string_decode_keeps_numbers_as_written(spark):
     assert rows == [("62.0", "1.5", "1000.0", "x"), ("NaN", "80", None, None)]
 
 
+def test_string_decode_tells_bare_nan_from_quoted_text(spark):
+    df = texts(spark, ['{"a":NaN,"b":"\\"NaN\\""}', '{"a":"\\"a\\":NaN","b": -Infinity}', '{"a":"\\"Infinity\\"","b":"NaN"}'])
+    got = [tuple(r[0]) for r in df.select(decode_json_strings(F.col("v"), ["a", "b"])).collect()]
+    assert got == [("NaN", '"NaN"'), ('"a":NaN', "-Infinity"), ('"Infinity"', "NaN")]
+
+
 def test_string_decode_is_case_sensitive_and_keeps_bad_messages(spark):
     df = texts(spark, ['{"age":5,"Age":7}', "not json", "", None, "[1,2]", '{"Age":62.0,"BMI":3'])
     d = decode_json_strings(F.col("v"), ["Age"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from relaypoint.operators.identity import connected_components
 from relaypoint.operators.offsets import covered_by, with_previous, with_prior_max
 from relaypoint.operators.stats import exact_median
-from relaypoint.plans.exports import json_pages
+from relaypoint.plans.exports import csv_roundtrip, json_pages, write_csv
 
 
 def _messages(spark, n=300, seed=3):
@@ -133,3 +133,9 @@ def test_links_join_their_ends(spark):
     links = spark.createDataFrame([(5, 2), (9, 5), (7, 7)], "a long, b long")
     found = linked_components(links, spark.createDataFrame([(2,), (5,), (7,), (8,), (9,)], "ID long"), "ID").collect()
     assert sorted(map(tuple, found)) == [(2, 2), (5, 2), (7, 7), (8, 8), (9, 2)]
+
+
+def test_csv_keeps_null_empty_text_and_every_mark_apart(spark, tmp_path):
+    rows = [("\\N", "a"), (None, "b"), ("", "c"), ('"x"', "d"), ("a\nb\\", "e"), ("\\", '\\"'), (" x ", ","), (None, None), ("", None)]
+    write_csv(spark.createDataFrame(rows, "x string, y string"), str(tmp_path / "csv"))
+    assert sorted(map(repr, map(tuple, csv_roundtrip(spark, str(tmp_path / "csv")).collect()))) == sorted(map(repr, rows))
