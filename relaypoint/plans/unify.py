@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import json
+import re
+from decimal import Decimal
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.json import PARSE_ONCE, json_elements, json_kind, once, within_document
 from ..schemas import HEALTH_FIELDS, HEALTH_TYPES
 from ..session import apply_json_settings, run_dir
 from ..sinks.landing import parquet_stream_sink
@@ -17,68 +20,95 @@ from .common import recorded_topics
 HEALTH_MARKS = ["Age", "BMI", "BloodGlucose_Level", "HbA1c_Level", "Smoking_History"]
 STAFF_MARKS = ["DOB", "dept", "email", "jobtitle", "salary"]
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-MEMBERS = "map<string, variant>"
+FIELDS = {f: HEALTH_TYPES[f] for f in ["ID"] + [f for f in HEALTH_FIELDS if f != "ID"]}
 
+_health, _staff = ({m.lower() for m in marks} for marks in (HEALTH_MARKS, STAFF_MARKS))
+_number = re.compile(JSON_NUMBER[1:-1])
 
-def object_texts(text: Column) -> Column:
-    """The objects of a document as ``(element_no, text)``: itself, or the objects in its array.
 
-    They stay text here, since a VARIANT forgets the order of members.
-    """
-    def objects(document: Column, parsed: Column) -> Column:
-        elements = F.zip_with(
-            F.from_json(document, "array<string>", PARSE_ONCE), F.transform(json_elements(parsed), json_kind),
-            lambda t, kind: F.struct(t.alias("text"), kind.alias("kind")))
-        numbered = F.transform(elements, lambda e, i: F.struct(i.alias("element_no"), e["text"].alias("text"), e["kind"].alias("kind")))
-        alone = F.array(F.struct(F.lit(0).alias("element_no"), document.alias("text"), F.lit("object").alias("kind")))
-        return once(json_kind(parsed), lambda kind: F.when(kind == "object", alone).when(
-            kind == "array", F.filter(numbered, lambda e: e["kind"] == "object")))
+class Written(str):
+    """A JSON number with a fraction or exponent, as written."""
+
+
+# Objects come as tuples of (name, value) in order, arrays as lists.
+_decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_float=Written)
 
-    return within_document(text, "string", "variant", objects)
 
+def objects_of(value: bytes | None):
+    """The objects of a document as (element_no, members): itself, or the objects in its array."""
+    try:
+        root = _decoder.decode((value or b"").decode(errors="replace"))
+    except (ValueError, RecursionError):
+        return
+    for i, e in enumerate(root if type(root) is list else [root]):
+        if type(e) is tuple:
+            # One whose only member is ``response``, holding an object, stands for that object.
+            yield i, e[0][1] if len(e) == 1 and e[0][0] == "response" and type(e[0][1]) is tuple else e
 
-def members_of(text: Column) -> Column:
-    """An object's members in order.  One whose only member is ``response``, holding an object, stands for that object."""
-    inner = F.from_json(text, "response string", PARSE_ONCE)["response"]
-    wrapped = lambda m: (F.size(m) == 1) & (json_kind(F.try_element_at(m, F.lit("response"))) == "object")
-    return once(F.from_json(text, MEMBERS, PARSE_ONCE), lambda m: F.map_entries(
-        F.when(wrapped(m), F.from_json(inner, MEMBERS, PARSE_ONCE)).otherwise(m)))
 
+def double(value) -> float | None:
+    if type(value) is int or isinstance(value, str) and _number.fullmatch(value):
+        try:
+            number = float(value)
+        except OverflowError:
+            return None
+        return number if abs(number) < float("inf") else None
+    return None
 
-def named(members: Column, name: str) -> Column:
-    """A member by name: the exact name first, else the earliest that differs only in case."""
-    exact = F.filter(members, lambda e: e["key"] == name)
-    alike = F.filter(members, lambda e: F.lower(e["key"]) == name.lower())
-    return F.coalesce(F.get(exact, 0), F.get(alike, 0))["value"]
 
+def bigint(value) -> int | None:
+    if isinstance(value, str) and _number.fullmatch(value):
+        value = Decimal(value)
+    elif type(value) is not int:
+        return None
+    return int(value) if -2 ** 63 <= value < 2 ** 63 and value == int(value) else None
 
-def has_any(members: Column, names: list[str]) -> Column:
-    return F.exists(members, lambda e: F.lower(e["key"]).isin([n.lower() for n in names]))
 
+def string(value) -> str | None:
+    # Half of a surrogate pair has no UTF-8.
+    return value.encode(errors="replace").decode() if type(value) is str else None
 
-def repaired(value: Column, typ: str) -> Column:
-    """A member as ``typ``.  Text that is written as a number counts as one; what does not fit is null."""
-    def number(v: Column) -> Column:
-        text = F.when(json_kind(v).isin("integer", "decimal", "string"), F.try_variant_get(v, "$", "string"))
-        digits = F.when(text.rlike(JSON_NUMBER), text)
-        if typ == "double":
-            return once(digits.try_cast("double"), lambda x: F.when(F.abs(x) < float("inf"), x))
-        return once(digits.try_cast("decimal(38,15)"), lambda x: F.when(x == F.floor(x), x.try_cast("bigint")))
 
-    if typ == "string":
-        return once(value, lambda v: F.when(json_kind(v) == "string", F.try_variant_get(v, "$", "string")))
-    return once(value, number)
+# Text that is written as a number counts as one; what does not fit is null.
+_repairs = [(f, f.lower(), {"double": double, "bigint": bigint, "string": string}[t]) for f, t in FIELDS.items()]
+
+
+def health_record(members: tuple) -> list | None:
+    """The typed fields of a health record; None for any other object.
+
+    A member counts by its exact name first, else the earliest that differs only in case.
+    """
+    alike = {name.lower(): value for name, value in reversed(members)}
+    if _health.isdisjoint(alike) or not _staff.isdisjoint(alike):
+        return None
+    exact = dict(reversed(members))
+    record = [repair(exact[name] if name in exact else alike.get(lower)) for name, lower, repair in _repairs]
+    return None if record[0] is None else record
+
+
+def _records(batches):
+    arrow = {"double": pa.float64(), "bigint": pa.int64(), "string": pa.string()}
+    for batch in batches:
+        rows, numbers, records = [], [], []
+        for row, value in enumerate(batch.column("value").to_pylist()):
+            for i, members in objects_of(value):
+                record = health_record(members)
+                if record:
+                    rows.append(row)
+                    numbers.append(i)
+                    records.append(record)
+        place = batch.select(["topic", "partition", "offset"]).take(pa.array(rows, pa.int64()))
+        columns = zip(*records) if records else [()] * len(FIELDS)
+        fields = [pa.array(c, arrow[t]) for c, t in zip(columns, FIELDS.values())]
+        yield pa.RecordBatch.from_arrays(
+            [*place.columns, pa.array(numbers, pa.int32()), *fields], [*place.schema.names, "element_no", *FIELDS])
 
 
 def health_feed(messages: DataFrame) -> DataFrame:
     """One row per health record in ``messages``, repeats included."""
-    place = ["topic", "partition", "offset"]
-    candidates = messages.select(*place, F.inline(object_texts(F.col("value").cast("string"))))
-    members = candidates.select(*place, "element_no", F.inline(F.array(F.struct(members_of(F.col("text")).alias("members")))))
-    health = members.where(has_any(F.col("members"), HEALTH_MARKS) & ~has_any(F.col("members"), STAFF_MARKS))
-    order = ["ID"] + [f for f in HEALTH_FIELDS if f != "ID"]
-    records = F.struct(*(repaired(named(F.col("members"), f), HEALTH_TYPES[f]).alias(f) for f in order))
-    return health.select(*place, "element_no", F.inline(F.array(records))).where("ID is not null")
+    place = messages.select("topic", "partition", "offset").schema
+    columns = [f"{c.name} {c.dataType.simpleString()}" for c in place] + ["element_no int"] + [f"{f} {t}" for f, t in FIELDS.items()]
+    return messages.select("topic", "partition", "offset", "value").mapInArrow(_records, ", ".join(columns))
 
 
 def unify_health_records_all_topics(spark: SparkSession, data_dir: str, topics: Topics | None = None,

@@ -66,6 +66,14 @@ def test_made_up_forms_of_one_record(spark):
     assert feed(got.collect()) == feed(want) and len(want) == 7
 
 
+def test_bare_nan_is_no_text(spark):
+    made = '{"ID":1,"Age":NaN,"Gender":NaN,"Name":"NaN"}'
+    for value, records in ((made, 1), (f"[{made},{made}]", 2)):
+        got = unify.health_feed(spark.createDataFrame(
+            [(bytearray(value.encode()), "t", 0, 0)], "value binary, topic string, partition int, offset long")).collect()
+        assert [(r.Age, r.Gender, r.Name) for r in got] == [(None, None, "NaN")] * records
+
+
 def test_recorded_topics_match_plain_python_and_restart(spark, sf0001):
     recorded = table(spark, sf0001, "topic_messages")
     folder, base = run_dir(spark, "messages"), run_dir(spark, "feed")
