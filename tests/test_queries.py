@@ -621,3 +621,10 @@ def test_key_mismatch_matches_python(spark, sf001):
             want.add((r.topic, r.partition, r.offset, key_text, value_id))
     got = {tuple(r) for r in topics.key_value_id_mismatch(spark, sf001).collect()}
     assert got == want
+
+
+def test_type_check_looks_up_each_member_once(spark, sf0001):
+    messages = topics.with_doc(topics.messages(spark, sf0001))
+    failing = topics.health_field_failures(messages).filter(F.size("failed_fields") > 0)
+    plan = failing._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"$['{f}']") for f in topics.HEALTH_FIELDS] == [1] * len(topics.HEALTH_FIELDS)
