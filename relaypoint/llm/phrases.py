@@ -38,6 +38,8 @@ SCALE = 2_000_000
 # A table of at most 2 ** 28 bits (32 MB) goes to the tasks.
 TABLE_BITS = 28
 PART_CHARACTERS = 8_000_000
+# Counts leave a task so many at a time.
+PART_PHRASES = 100_000
 
 BREAK = b"\xff"  # in no UTF-8 text
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\f\r", BREAK * 10)
@@ -80,21 +82,17 @@ def extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return mix(hashes * STEP + codes)
 
 
-def counted(found: list[tuple[str, list[bytes], list[int]]]) -> pa.RecordBatch:
+def counted(lang: str, phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
-        "lang": pa.array([lang for lang, phrases, _ in found for _ in phrases], pa.string()),
-        "phrase": pa.array([p for _, phrases, _ in found for p in phrases], pa.binary()).cast(pa.string()),
-        "a": pa.array([n for _, _, counts in found for n in counts], pa.int64())})
+        "lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+        "a": pa.array(counts, pa.int64())})
 
 
 def word_counter():
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for lang, words in parts(batch):
-            counts = Counter(words)
-            del counts[BREAK]
-            found.append((lang, list(counts), list(counts.values())))
-        return counted(found)
+    def run(lang: str, words: list[bytes]):
+        counts = Counter(words)
+        del counts[BREAK]
+        yield counted(lang, list(counts), list(counts.values()))
 
     return run
 
@@ -107,27 +105,26 @@ def phrase_counter(wanted: np.ndarray, sizes: list[int]):
         bit = (hashes >> shift).astype(np.int64)
         return ((wanted[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1).astype(bool)
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for lang, words in parts(batch):
-            numbers = Words()
-            ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-            codes = np.array([0, *numbers.codes], np.uint64)[ids]
-            hashes = extended(np.full(len(ids), xxhash.xxh64_intdigest(lang.encode()), np.uint64), codes)
-            common = marked(hashes) & (ids != numbers.get(BREAK, 0))
-            whole = common
-            for size in range(2, max(sizes) + 1):
-                whole = whole[:-1] & common[size - 1:]
-                if size in sizes:
-                    near = marked(hashes) if size > 2 else common
-                    at = np.flatnonzero(whole & (near[:-1] | near[1:]))
-                    key = ids[at]
-                    for k in range(1, size):
-                        key = np.unique(key, return_inverse=True)[1] * (len(numbers) + 1) + ids[at + k]
-                    _, first, counts = np.unique(key, return_index=True, return_counts=True)
-                    found.append((lang, [b" ".join(words[i: i + size]) for i in at[first].tolist()], counts.tolist()))
-                hashes = extended(hashes[:-1], codes[size - 1:])
-        return counted(found)
+    def run(lang: str, words: list[bytes]):
+        numbers = Words()
+        ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        codes = np.array([0, *numbers.codes], np.uint64)[ids]
+        hashes = extended(np.full(len(ids), xxhash.xxh64_intdigest(lang.encode()), np.uint64), codes)
+        common = marked(hashes) & (ids != numbers.get(BREAK, 0))
+        whole = common
+        for size in range(2, max(sizes) + 1):
+            whole = whole[:-1] & common[size - 1:]
+            if size in sizes:
+                near = marked(hashes) if size > 2 else common
+                at = np.flatnonzero(whole & (near[:-1] | near[1:]))
+                key = ids[at]
+                for k in range(1, size):
+                    key = np.unique(key, return_inverse=True)[1] * (len(numbers) + 1) + ids[at + k]
+                _, first, counts = np.unique(key, return_index=True, return_counts=True)
+                for k in range(0, len(first), PART_PHRASES):
+                    some = slice(k, k + PART_PHRASES)
+                    yield counted(lang, [b" ".join(words[i: i + size]) for i in at[first[some]].tolist()], counts[some].tolist())
+            hashes = extended(hashes[:-1], codes[size - 1:])
 
     return run
 
@@ -166,7 +163,14 @@ def bit_table(phrases: DataFrame, largest: int = TABLE_BITS) -> np.ndarray:
 
 def counts_of(docs: DataFrame, counter, *args) -> DataFrame:
     """``lang``, ``phrase`` and ``a``, how often it occurs."""
-    found = per_batch(docs, counter, "lang string, phrase string, a bigint", *args)
+
+    def run(batches):
+        count = counter(*args)
+        for batch in batches:
+            for lang, words in parts(batch):
+                yield from count(lang, words)
+
+    found = docs.mapInArrow(run, "lang string, phrase string, a bigint")
     return found.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
