@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import zlib
 
@@ -28,6 +29,8 @@ MAGIC = b"TOKDAC01"
 END = 2
 # Text pieces whose ids a worker remembers.
 REMEMBERED = 1_000_000
+# Texts encoded at a time.
+TEXTS = 2500
 
 
 def layout(ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -104,20 +107,37 @@ class TokenFile:
 class Encoder:
     """Encodes texts piece by piece, and each distinct piece once while it is remembered.
 
-    A single blank between two visible characters always starts a new token, so
-    texts can be cut there without changing their ids.
+    A single blank always starts a new token, so texts can be cut there without
+    changing their ids.  Beside other white space that holds only between two
+    visible characters.
     """
 
+    CROWDED = r" [\x00- \x7f-\x{a0}\p{Z}]|[\x00- \x7f-\x{a0}\p{Z}] "
     CUT = r"([!-~\p{L}]) ([!-~\p{L}])"
+    # Tokens also end between a letter or digit and a sign, and around a single line break.
+    INSIDE = re.compile(r"(?<=[^\W_])(?=[^\w\s])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def parts(self, piece: str) -> list[str]:
+        """What a piece is made of, so that a word is encoded once whatever signs follow it."""
+        return [piece] if any(t in piece for t in self.added) else self.INSIDE.split(piece)
 
     def learn(self, pieces: list[str]) -> None:
         if len(self.known) + len(pieces) > REMEMBERED:
             self.known.clear()
+        made = {p: self.parts(p) for p in pieces if not p[1:].isalpha()}
+        single = {p for p in pieces if p not in made}.union(*made.values())
+        self.encode([p for p in single if p not in self.known])
+        for piece, parts in made.items():
+            if len(parts) > 1:
+                self.known[piece] = b"".join([self.known[p] for p in parts])
+
+    def encode(self, pieces: list[str]) -> None:
         for i in range(0, len(pieces), 50_000):
             some = pieces[i: i + 50_000]
             encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
@@ -128,11 +148,19 @@ class Encoder:
                 self.known[piece] = ids[start:end]
                 start = end
 
+    def cut(self, texts: pa.Array, mark: str) -> pa.Array:
+        """Texts with a mark wherever they can be cut."""
+        marked, crowded = pc.replace_substring(texts, " ", f"{mark} "), pc.match_substring_regex(texts, self.CROWDED)
+        if not pc.any(crowded).as_py():
+            return marked
+        return pc.replace_with_mask(
+            marked, crowded, pc.replace_substring_regex(texts.filter(crowded), self.CUT, f"\\1{mark} \\2"))
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and the ids of all texts one after another.  Null texts have none."""
         texts = pc.fill_null(texts, "")
         mark = next(c for c in map(chr, range(0x110000)) if not pc.any(pc.match_substring(texts, c)).as_py())
-        split = pc.split_pattern(pc.replace_substring_regex(texts, self.CUT, f"\\1{mark} \\2"), mark)
+        split = pc.split_pattern(self.cut(texts, mark), mark)
         pieces = split.flatten().dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
         if new := [p for p in distinct if p not in self.known]:
@@ -160,8 +188,8 @@ def writer(folder: str, vocabulary: str, end: int):
 
     def write(batch: pa.RecordBatch) -> tuple[str, int, int]:
         counts, ids = [], []
-        for i in range(0, len(batch), 1000):
-            n, part = encode(batch.column(1).slice(i, 1000))
+        for i in range(0, len(batch), TEXTS):
+            n, part = encode(batch.column(1).slice(i, TEXTS))
             ids.append(np.insert(part, np.cumsum(n), end))
             counts.append(n + 1)
         ends = np.cumsum(np.concatenate(counts))
