@@ -10,8 +10,8 @@ others share classes by their last two bytes.
 Texts are encoded once.  Each task trains on its own share of all training
 documents, telling real words from noise drawn by frequency, which needs no
 normalisation; each vector is then averaged over the tasks that met its word.
-Scores are normalised: matrix products give every context its probabilities
-over all classes, and over all words of the class.
+Scores are normalised: products of matrices give every context the sums over
+all classes, and over all words of the class.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ BATCH = 4096
 RATE = 0.05
 # No vector gets longer, so that no probability leaves the range of single precision.
 LONGEST = 5
+# Factors of probabilities that are held at a time while scoring.
+FACTORS = 6_000_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -206,26 +208,36 @@ class Model:
             self.place[mine] = np.arange(len(mine))
         self.groups = [(self.out[mine].T.copy(), self.bias[mine]) for mine in (np.arange(CLASSES), *members)]
 
-    def log_shares_of(self, context: np.ndarray, group: int, place: np.ndarray) -> np.ndarray:
-        """Log probability of the symbol at ``place`` in a group, for each context."""
-        (out, bias), found = self.groups[group], np.empty(len(context), np.float32)
-        for i in range(0, len(context), 512):  # what fits into a processor's cache
-            scores = context[i: i + 512] @ out
-            scores += bias
-            chosen = scores[np.arange(len(scores)), place[i: i + 512]]
-            found[i: i + 512] = chosen - np.log(np.exp(scores, out=scores) @ np.ones(len(bias), np.float32))
-        return found
+    def log_shares_of(self, before2: np.ndarray, before1: np.ndarray, group: int, place: np.ndarray) -> np.ndarray:
+        """Log probability of the symbol at ``place`` in a group, after each two symbols.
+
+        Each of the two has a factor for every member of the group, since the
+        exponential of a sum is a product.  Symbols that come again share theirs.
+        """
+        out, bias = self.groups[group]
+        far, at2 = np.unique(before2, return_inverse=True)
+        near, at1 = np.unique(before1, return_inverse=True)
+        total, width = np.zeros(len(place), np.float32), max(32, FACTORS // (len(far) + len(near)))
+        for low in range(0, len(bias), width):
+            some = slice(low, low + width)
+            factors2 = self.far[far] @ out[:, some]
+            factors1 = self.near[near] @ out[:, some] + bias[some]
+            np.exp(factors2, out=factors2), np.exp(factors1, out=factors1)
+            for i in range(0, len(total), 512):  # what fits into a processor's cache
+                total[i: i + 512] += np.einsum("ij,ij->i", factors2[at2[i: i + 512]], factors1[at1[i: i + 512]])
+        chosen = np.einsum("ij,ji->i", self.far[before2] + self.near[before1], out[:, place]) + bias[place]
+        return chosen - np.log(total)
 
     def log_probabilities(self, before2: np.ndarray, before1: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Normalised natural log probability of each symbol after its context."""
-        context, classes = self.far[before2] + self.near[before1], self.classes[word]
-        found = self.log_shares_of(context, 0, classes)
+        classes = self.classes[word]
+        found = self.log_shares_of(before2, before1, 0, classes)
         order = np.argsort(classes, kind="stable")
         cuts = np.searchsorted(classes[order], np.arange(OWN_CLASS, CLASSES + 1))
         for group, (low, high) in enumerate(zip(cuts, cuts[1:]), 1):
             if low < high:
                 at = order[low:high]
-                found[at] += self.log_shares_of(context[at], group, self.place[word[at]])
+                found[at] += self.log_shares_of(before2[at], before1[at], group, self.place[word[at]])
         return found
 
 
@@ -238,10 +250,10 @@ def contexts(symbols: np.ndarray, sizes: np.ndarray, start: int) -> tuple[np.nda
     return before2, before1, symbols
 
 
-def pieces(batch: pa.RecordBatch, column: int, start: int):
-    """The contexts of a batch of encoded texts, a thousand texts at a time, with the texts' sizes."""
-    for i in range(0, len(batch), 1000):
-        some = batch.column(column).slice(i, 1000)
+def pieces(batch: pa.RecordBatch, column: int, start: int, texts: int = 1000):
+    """The contexts of a batch of encoded texts, so many texts at a time, with the texts' sizes."""
+    for i in range(0, len(batch), texts):
+        some = batch.column(column).slice(i, texts)
         sizes = np.diff(some.offsets.to_numpy())
         yield contexts(some.flatten().to_numpy().astype(np.int64), sizes, start), sizes
 
@@ -323,7 +335,7 @@ def scorer(model: Model):
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sums, lengths = [np.zeros(0)], [np.zeros(0, np.int64)]
-        for at, sizes in pieces(batch, 1, len(model.rows) - 1):
+        for at, sizes in pieces(batch, 1, len(model.rows) - 1, 2000):
             found = model.log_probabilities(*at).astype(np.float64) / np.log(10)
             sums.append(np.add.reduceat(found, np.cumsum(sizes) - sizes))
             lengths.append(sizes.astype(np.int64))
