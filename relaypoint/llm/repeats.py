@@ -214,8 +214,8 @@ def automaton_writer(folder: str):
         rows = part.select(["doc_id", "place", "words"]).to_pylist()
         rows.sort(key=lambda r: (r["doc_id"], r["place"]))
         path, out = create(folder, ".automaton")
-        with out:
-            out.write(SuffixAutomaton(r.values() for r in rows).dump())
+        with pa.CompressedOutputStream(out, "zstd") as packed:
+            packed.write(SuffixAutomaton(r.values() for r in rows).dump())
         return pa.table({"shard": part.column("shard")[:1], "path": [path]})
 
     return run
@@ -230,7 +230,7 @@ def earlier_spans(window: int):
         for doc_id, place, text, path in zip(*(batch.column(i).to_pylist() for i in range(4))):
             if path not in kept:
                 kept.clear()
-                with open_file(path) as source:
+                with pa.CompressedInputStream(open_file(path), "zstd") as source:
                     kept[path] = SuffixAutomaton.load(source.read())
             end = -1
             for i, first in kept[path].first_places(words_of(text), window):

@@ -1,8 +1,11 @@
 """Removal of repeated passages against a plain search, on texts made up here."""
 
+import os
 import random
 import re
 
+import pyarrow as pa
+
 from relaypoint.llm import repeats
 
 
@@ -42,3 +45,13 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
     assert sorted(tuple(r)[2:] for r in repeats.without_repeats(docs).collect()) == [(30, 0), (30, 0), (30, 30)]
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_automata_are_written_compressed(tmp_path):
+    words = " ".join(f"w{i % 700}" for i in range(3000))
+    part = pa.table({"shard": [0], "doc_id": [1], "place": [0], "words": [words]})
+    path = repeats.automaton_writer(str(tmp_path))(part).column("path")[0].as_py()
+    plain = len(repeats.SuffixAutomaton([(1, 0, words)]).dump())
+    assert os.path.getsize(path) < plain / 2
+    rows = pa.RecordBatch.from_pydict({"doc_id": [2], "place": [0], "words": ["x " + words[:400]], "path": [path]})
+    assert repeats.earlier_spans(20)(rows).num_rows == 1
