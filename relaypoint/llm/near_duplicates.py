@@ -6,14 +6,14 @@ all pairs:
 
 1. Equal sets are one.  Each distinct set is cut into groups by shingle hash,
    more groups than two linked sets can differ in, so linked sets have a group
-   in common.  Sets that share one meet in the neighbourhood of the smallest id.
+   in common.  Sets that share one meet in the neighbourhood of the one with the smallest hash.
 2. In a neighbourhood, each set is a point: its number of shingles in each of
    64 hash groups.  An R-tree over the points finds sets whose overlap can be
    large enough, since it is at most the sum of the smaller counts.
 3. Those that survive are compared exactly, unless they are connected already.
 
 Large neighbourhoods are cut into parts.  Whatever the first comparison leaves
-outside the component of the smallest id then meets the other parts as well.
+outside the component of that set then meets the other parts as well.
 """
 
 from __future__ import annotations
@@ -200,18 +200,20 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, part_shingles: int
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stage(per_batch(docs, profiler, "doc_id bigint, n_shingles bigint, content binary, keys array<bigint>",
                                percent, shingle), "shingle-profiles")
-    distinct = stage(profiles.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first")), "sets")
-    keyed = (
-        profiles.join(distinct, (profiles.content == distinct.content) & (profiles.doc_id == distinct["first"]), "left_semi")
-        .select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-    )
-    shared = stage(keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last"))
-                   .where("hub < _last").select("key", "hub"), "shared-groups")
-    near = join_small(keyed, shared, "key").groupBy("hub", "doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    parts = F.ceil(F.sum("n_shingles") / part_shingles).cast("int")
-    near = stage(near, "neighbours")
-    sizes = near.groupBy("hub").agg(parts.alias("parts"))
-    near = near.join(sizes, "hub").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.greatest("parts", F.lit(1))))
+    distinct = stage(profiles.where("content is not null").groupBy("content").agg(
+        F.min("doc_id").alias("first"), F.max("n_shingles").alias("n_shingles")), "sets")
+    # Copies share all their keys and one mark, so the long key lists stay where they are: only single keys are shuffled.
+    mark = F.xxhash64("content").alias("mark")
+    keyed = profiles.where("content is not null").select(mark, F.explode("keys").alias("key"))
+    shared = stage(keyed.groupBy("key").agg(F.min("mark").alias("lowest"), F.max("mark").alias("_highest"))
+                   .where("lowest < _highest").select("key", "lowest"), "shared-groups")
+    near = join_small(keyed, shared, "key").select("lowest", "mark").distinct()
+    near = stage(near.join(distinct.select(mark, F.col("first").alias("doc_id"), "n_shingles"), "mark"), "neighbours")
+    sizes = near.groupBy("lowest").agg(
+        F.min(F.when(F.col("mark") == F.col("lowest"), F.col("doc_id"))).alias("hub"),
+        F.ceil(F.sum("n_shingles") / part_shingles).cast("int").alias("parts"))
+    near = near.join(sizes, "lowest").select(
+        "hub", "doc_id", "parts", F.pmod(F.xxhash64("doc_id"), F.greatest("parts", F.lit(1))).alias("part"))
     hubs = sizes.select(F.col("hub"), F.col("hub").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     members = near.select("hub", "doc_id", "part").union(hubs).distinct().withColumn("guest", F.lit(False))
     links = stage(compare(stage(members, "members"), docs, ["hub", "part"], percent, shingle), "links")
@@ -226,7 +228,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, part_shingles: int
 
 
 def links_between_parts(cut: DataFrame, links: DataFrame, docs: DataFrame, percent: int, shingle: int) -> DataFrame:
-    """In neighbourhoods that were cut, compare what has not joined the smallest id's component with the other parts."""
+    """In neighbourhoods that were cut, compare what has not joined the hub's component with the other parts."""
     known = stage(linked_components(links, cut.select("doc_id").distinct(), "doc_id"), "partial-components")
     hub = known.select(F.col("doc_id").alias("hub"), F.col("cluster_id").alias("hub_cluster"))
     strays = cut.join(known, "doc_id").join(hub, "hub", "left").where("cluster_id is distinct from hub_cluster")
