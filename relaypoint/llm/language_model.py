@@ -5,7 +5,9 @@ learned vectors, both as context and as the word to predict; words outside it
 share vectors by their last two bytes.  A word is predicted in two steps from
 the two words before it, each a bilinear form of vectors: first its class, then
 the word within its class.  The most frequent words have a class each, the
-others share classes by their last two bytes.
+others share classes by their last two bytes.  A class with many words is cut
+into several by frequency, so that neither step has to weigh most of the
+vocabulary.
 
 Texts are encoded once.  Each task trains on its own share of all training
 documents, telling real words from noise drawn by frequency, which needs no
@@ -17,25 +19,25 @@ all classes, and over all words of the class.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from dataclasses import dataclass, field
-from itertools import repeat
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.common import table
-from .common import per_batch, stage
+from .common import BLANKS, per_batch, stage
 
-END = b""  # the token after each text's last word
 SMOOTHING = 0.1
 OWN_CLASS = 96  # words with a class of their own
 SHARED_CLASSES = 160
 CLASSES = OWN_CLASS + SHARED_CLASSES
 # The vocabulary has at most this many words for each unit of the cube root of the number of tokens.
 WORDS_PER_ROOT = 128
+# A class has room for this many words, or for half the square root of the vocabulary if that is more.
+ROOM = 128
 WIDTH = 16
 NOISE = 32
 BATCH = 4096
@@ -43,12 +45,15 @@ RATE = 0.05
 # No vector gets longer, so that no probability leaves the range of single precision.
 LONGEST = 5
 # Factors of probabilities that are held at a time while scoring.
-FACTORS = 6_000_000
+FACTORS = 8_000_000
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words in lower case (A-Z only), then the end token."""
-    return [*(text or "").encode().lower().split(), END]
+def tokens(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Words in lower case (A-Z only), then the end token: how many each text has, and those of all texts."""
+    trimmed = pc.ascii_trim(pc.ascii_lower(pc.fill_null(texts, "")), BLANKS)
+    ended = pc.binary_join_element_wise(trimmed, "", " ")  # the end token is the empty word after the last blank
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), "", ended))
+    return np.diff(split.offsets.to_numpy()), split.flatten().cast(pa.binary()).dictionary_encode()
 
 
 def shared_class(word: bytes) -> int:
@@ -56,21 +61,14 @@ def shared_class(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % SHARED_CLASSES
 
 
-class Others(dict):
-    """The symbols of words outside the vocabulary by their last two bytes, remembered."""
-
-    def __missing__(self, ending: bytes) -> int:
-        found = self[ending] = CLASSES + shared_class(ending)
-        return found
-
-
 @dataclass
 class Vocabulary:
     """Words and classes as numbers, called symbols.
 
     Symbols below ``OWN_CLASS`` are the most frequent words.  Then come the
-    shared classes, then for each of these all words outside the vocabulary,
-    then the other words of the vocabulary, and last the start of a text.
+    shared classes and what was cut off them, then for each ending all words
+    outside the vocabulary, then the other words of the vocabulary, and last
+    the start of a text.
     """
 
     symbols: dict[bytes, int]
@@ -79,13 +77,11 @@ class Vocabulary:
     outside: np.ndarray  # smoothed counts of the words outside the vocabulary, for each shared class
     n_tokens: int
     n_words: int
-    others: Others = field(default_factory=Others)
+    n_classes: int
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
-        found = np.fromiter(map(self.symbols.get, words, repeat(-1)), np.int32, len(words))
-        missing = np.flatnonzero(found < 0)
-        found[missing] = [self.others[words[i][-2:]] for i in missing.tolist()]
-        return found
+        get, first = self.symbols.get, self.n_classes
+        return np.array([first + shared_class(w) if (s := get(w)) is None else s for w in words], np.int32)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -93,11 +89,9 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def counter():
         def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-            seen: Counter = Counter()
-            for text in batch.column(0):
-                seen.update(tokens(text.as_py()))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+            _, words = tokens(batch.column(0))
+            times = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+            return pa.RecordBatch.from_arrays([words.dictionary, pa.array(times)], ["word", "n"])
         return count
 
     return per_batch(docs.select("text"), counter, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
@@ -107,23 +101,26 @@ def make_vocabulary(words: list[tuple[bytes, int]], totals: np.ndarray, sizes: n
     """``words`` with their counts; ``totals`` and ``sizes`` are tokens and distinct words of each shared class."""
     words = sorted(words, key=lambda w: (-w[1], w[0]))
     n_tokens, n_words = int(totals.sum()), int(sizes.sum())
-    first = CLASSES + SHARED_CLASSES
-    place = lambda i: i if i < OWN_CLASS else first + i - OWN_CLASS
-    n = first + max(0, len(words) - OWN_CLASS) + 1
+    endings = np.array([shared_class(w) for w, _ in words[OWN_CLASS:]], np.int64)
+    room, filled = max(ROOM, int(np.sqrt(len(words)) / 2)), np.zeros(SHARED_CLASSES, np.int64)
+    n_classes, latest, inner = CLASSES, np.arange(OWN_CLASS, CLASSES), np.zeros(len(endings), np.int64)
+    for i, c in enumerate(endings.tolist()):
+        if filled[c] == room:
+            latest[c], filled[c], n_classes = n_classes, 0, n_classes + 1
+        inner[i], filled[c] = latest[c], filled[c] + 1
+    first = n_classes + SHARED_CLASSES
+    places = np.r_[:min(len(words), OWN_CLASS), first:first + len(endings)]
+    n = first + len(endings) + 1
     counts, classes = np.zeros(n), np.arange(n)
-    outside, left, shared = totals.astype(float), sizes.astype(float), totals.astype(float)
-    for i, (word, times) in enumerate(words):
-        c = shared_class(word)
-        counts[place(i)] = times
-        outside[c], left[c] = outside[c] - times, left[c] - 1
-        if i < OWN_CLASS:
-            shared[c] -= times
-        else:
-            classes[place(i)] = OWN_CLASS + c
-    counts[OWN_CLASS:CLASSES], counts[CLASSES:first] = shared, outside
-    classes[CLASSES:first] = np.arange(OWN_CLASS, CLASSES)
-    return Vocabulary({w: place(i) for i, (w, _) in enumerate(words)}, counts, classes,
-                      outside + SMOOTHING * (left + 1), n_tokens, n_words)  # one more for words never seen
+    classes[n_classes:first], classes[first:-1] = np.arange(OWN_CLASS, CLASSES), inner
+    counts[places] = times = np.array([n for _, n in words], float)
+    every = np.concatenate([np.array([shared_class(w) for w, _ in words[:OWN_CLASS]], np.int64), endings])
+    outside = totals - np.bincount(every, times, SHARED_CLASSES)
+    left = sizes - np.bincount(every, minlength=SHARED_CLASSES)
+    counts[n_classes:first] = outside
+    counts[OWN_CLASS:n_classes] = np.bincount(classes[n_classes:-1], counts[n_classes:-1], n_classes)[OWN_CLASS:]
+    return Vocabulary(dict(zip((w for w, _ in words), places.tolist())), counts, classes,
+                      outside + SMOOTHING * (left + 1), n_tokens, n_words, n_classes)  # one more for words never seen
 
 
 def read_vocabulary(counted: DataFrame) -> Vocabulary:
@@ -149,12 +146,12 @@ class Model:
 
     def __init__(self, vocabulary: Vocabulary):
         n, random = len(vocabulary.counts), np.random.default_rng(1)
-        self.classes = vocabulary.classes
+        self.classes, self.n_classes = vocabulary.classes, vocabulary.n_classes
         shares = (vocabulary.counts + 1).astype(np.float64)
-        shares[:CLASSES] /= shares[:CLASSES].sum()
-        shares[CLASSES:] /= shares[CLASSES:].sum()
+        for some in (shares[:self.n_classes], shares[self.n_classes:]):
+            some /= some.sum()
         self.log_shares = np.log(shares).astype(np.float32)
-        self.drawn_from = [np.cumsum(shares[:CLASSES]), np.cumsum(shares[CLASSES:-1])]
+        self.drawn_from = [np.cumsum(shares[:self.n_classes]), np.cumsum(shares[self.n_classes:-1])]
         self.rows = random.normal(0, 0.1, (n, 3 * WIDTH + 1)).astype(np.float32)
         self.rows[:, -1] = self.log_shares
         self.far, self.near, self.out = (self.rows[:, i * WIDTH: (i + 1) * WIDTH] for i in range(3))
@@ -169,14 +166,15 @@ class Model:
         order = np.argsort(at)
         at = at[order]
         firsts = np.flatnonzero(np.diff(at, prepend=-1))
-        at, slopes = at[firsts], np.add.reduceat(slopes[order], firsts)
-        self.squares[part][at] += slopes ** 2
-        self.rows[at, part * WIDTH: part * WIDTH + slopes.shape[1]] += RATE * slopes / np.sqrt(self.squares[part][at])
+        at, slopes = at[firsts], np.add.reduceat(slopes.take(order, 0), firsts)
+        squares = self.squares[part].take(at, 0) + slopes * slopes
+        self.squares[part][at] = squares
+        self.rows[:, part * WIDTH: part * WIDTH + slopes.shape[1]][at] += RATE * slopes / np.sqrt(squares)
 
     def contrast(self, context: np.ndarray, real: np.ndarray, within: int, random: np.random.Generator) -> np.ndarray:
         """Learn to tell ``real`` symbols from ``NOISE`` ones drawn once for all; returns the contexts' slopes."""
         drawn = np.searchsorted(self.drawn_from[within], random.random(NOISE)).clip(max=len(self.drawn_from[within]) - 1)
-        drawn += within * CLASSES
+        drawn += within * self.n_classes
         out, fake_out, shift = self.out[real], self.out[drawn], np.float32(np.log(NOISE))
         up = np.einsum("ij,ij->i", context, out) + self.bias[real] - self.log_shares[real] - shift
         down = context @ fake_out.T + (self.bias[drawn] - self.log_shares[drawn] - shift)
@@ -189,51 +187,71 @@ class Model:
     def train(self, before2: np.ndarray, before1: np.ndarray, word: np.ndarray, random: np.random.Generator) -> None:
         context = self.far[before2] + self.near[before1]
         slopes = self.contrast(context, self.classes[word], 0, random)
-        inner = np.flatnonzero(word >= CLASSES)
+        inner = np.flatnonzero(word >= self.n_classes)
         if len(inner):
             slopes[inner] += self.contrast(context[inner], word[inner], 1, random)
         self.step(0, before2, slopes)
         self.step(1, before1, slopes)
         n = len(self.met)
         self.met += np.bincount(word, minlength=n) + np.bincount(before1[before1 == n - 1], minlength=n)
-        self.met[OWN_CLASS:CLASSES] += np.bincount(self.classes[word[inner]], minlength=CLASSES)[OWN_CLASS:CLASSES]
+        self.met[:self.n_classes] += np.bincount(self.classes[word[inner]], minlength=self.n_classes)
 
     def start_scoring(self) -> None:
         for vectors in (self.far, self.near, self.out):
             vectors *= np.minimum(1, LONGEST / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
-        order = np.argsort(self.classes[CLASSES:-1], kind="stable") + CLASSES
-        members = np.split(order, np.searchsorted(self.classes[order], np.arange(OWN_CLASS + 1, CLASSES)))
+        first = self.n_classes
+        order = np.argsort(self.classes[first:-1], kind="stable") + first
+        members = np.split(order, np.searchsorted(self.classes[order], np.arange(OWN_CLASS + 1, first)))
         self.place = np.arange(len(self.rows))
         for mine in members:
             self.place[mine] = np.arange(len(mine))
-        self.groups = [(self.out[mine].T.copy(), self.bias[mine]) for mine in (np.arange(CLASSES), *members)]
+        self.groups = [(self.out[mine].T.copy(), self.bias[mine]) for mine in (np.arange(first), *members)]
+        self.far, self.near = self.far.copy(), self.near.copy()
+        self.spot = np.zeros(len(self.rows), np.int64)
+
+    def distinct(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different symbols, and for each given one its place among them."""
+        seen = np.zeros(len(self.spot), bool)
+        seen[symbols] = True
+        found = np.flatnonzero(seen)
+        self.spot[found] = np.arange(len(found))
+        return found, self.spot[symbols]
 
     def log_shares_of(self, before2: np.ndarray, before1: np.ndarray, group: int, place: np.ndarray) -> np.ndarray:
         """Log probability of the symbol at ``place`` in a group, after each two symbols.
 
         Each of the two has a factor for every member of the group, since the
-        exponential of a sum is a product.  Symbols that come again share theirs.
+        exponential of a sum is a product.  Symbols that come again share theirs,
+        and pairs that come again share their sum.  Pairs are taken in order, as
+        neighbours then find their factors in the processor's cache.
         """
         out, bias = self.groups[group]
-        far, at2 = np.unique(before2, return_inverse=True)
-        near, at1 = np.unique(before1, return_inverse=True)
-        total, width = np.zeros(len(place), np.float32), max(32, FACTORS // (len(far) + len(near)))
+        pairs, pair = np.unique(before1.astype(np.int64) * len(self.rows) + before2, return_inverse=True)
+        (near, at1), (far, at2) = map(self.distinct, np.divmod(pairs, len(self.rows)))
+        total, width = np.zeros(len(pairs), np.float32), max(32, FACTORS // (len(far) + len(near)))
         for low in range(0, len(bias), width):
             some = slice(low, low + width)
             factors2 = self.far[far] @ out[:, some]
-            factors1 = self.near[near] @ out[:, some] + bias[some]
+            factors1 = self.near[near] @ out[:, some]
+            factors1 += bias[some]
             np.exp(factors2, out=factors2), np.exp(factors1, out=factors1)
-            for i in range(0, len(total), 512):  # what fits into a processor's cache
-                total[i: i + 512] += np.einsum("ij,ij->i", factors2[at2[i: i + 512]], factors1[at1[i: i + 512]])
-        chosen = np.einsum("ij,ji->i", self.far[before2] + self.near[before1], out[:, place]) + bias[place]
-        return chosen - np.log(total)
+            step = max(64, 65536 // len(bias[some]))  # what fits into a processor's cache
+            for i in range(0, len(total), step):
+                total[i: i + step] += np.vecdot(factors2.take(at2[i: i + step], 0), factors1.take(at1[i: i + step], 0))
+        chosen = bias[place] - np.log(total)[pair]
+        for i in range(0, len(place), 4096):
+            some = slice(i, i + 4096)
+            context = self.far.take(before2[some], 0) + self.near.take(before1[some], 0)
+            chosen[some] += np.vecdot(context, out.T.take(place[some], 0))
+        return chosen
 
     def log_probabilities(self, before2: np.ndarray, before1: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Normalised natural log probability of each symbol after its context."""
         classes = self.classes[word]
         found = self.log_shares_of(before2, before1, 0, classes)
-        order = np.argsort(classes, kind="stable")
-        cuts = np.searchsorted(classes[order], np.arange(OWN_CLASS, CLASSES + 1))
+        inner = np.flatnonzero(word >= self.n_classes)
+        order = inner[np.argsort(classes[inner].astype(np.uint16), kind="stable")]
+        cuts = np.searchsorted(classes[order], np.arange(OWN_CLASS, self.n_classes + 1))
         for group, (low, high) in enumerate(zip(cuts, cuts[1:]), 1):
             if low < high:
                 at = order[low:high]
@@ -255,7 +273,7 @@ def pieces(batch: pa.RecordBatch, column: int, start: int, texts: int = 1000):
     for i in range(0, len(batch), texts):
         some = batch.column(column).slice(i, texts)
         sizes = np.diff(some.offsets.to_numpy())
-        yield contexts(some.flatten().to_numpy().astype(np.int64), sizes, start), sizes
+        yield contexts(some.flatten().to_numpy(), sizes, start), sizes
 
 
 def packed(rows: np.ndarray) -> pa.Array:
@@ -305,25 +323,27 @@ def train(encoded: DataFrame, vocabulary: Vocabulary) -> Model:
 
 def encoder(vocabulary: Vocabulary):
     """Texts as symbols, their word counts as far as the vocabulary has them, and the words that it lacks."""
-    outside = range(CLASSES, CLASSES + SHARED_CLASSES)
+    outside = slice(vocabulary.n_classes, vocabulary.n_classes + SHARED_CLASSES)
     logs = np.log10(vocabulary.counts + SMOOTHING)
-    logs[outside] = 0
-    masses = np.zeros(len(logs))
-    masses[outside] = np.log10(vocabulary.outside)
-
-    def encode(text: str | None) -> tuple:
-        words = tokens(text)
-        symbols = vocabulary.look_up(words)
-        missing = np.flatnonzero((symbols >= outside.start) & (symbols < outside.stop))
-        return (symbols, len(words) - len(missing), float(logs[symbols].sum()), float(masses[symbols[missing]].sum()),
-                list(Counter([words[i] for i in missing.tolist()]).items()))
-
-    kinds = (pa.list_(pa.int32()), pa.int64(), pa.float64(), pa.float64(), pa.map_(pa.binary(), pa.int64()))
+    masses, rare = np.zeros(len(logs)), np.zeros(len(logs), bool)
+    logs[outside], masses[outside], rare[outside] = 0, np.log10(vocabulary.outside), True
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        columns = list(zip(*map(encode, batch.column(3).to_pylist()))) or [()] * len(kinds)
+        sizes, words = tokens(batch.column(3))
+        which, ends = words.indices.to_numpy(), np.cumsum(sizes)
+        symbols = vocabulary.look_up(words.dictionary.to_pylist())[which]
+        add_up = lambda values: pa.array(np.add.reduceat(values, ends - sizes))
+        missing = np.flatnonzero(rare[symbols])
+        # Each missing word once for each text that has it.
+        text = np.searchsorted(ends, missing, "right")
+        pairs, times = np.unique(text * len(words.dictionary) + which[missing], return_counts=True)
+        text, word = np.divmod(pairs, max(1, len(words.dictionary)))
         return pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i in range(3)), *(pa.array(list(c), k) for c, k in zip(columns, kinds))],
+            [*(batch.column(i) for i in range(3)),
+             pa.ListArray.from_arrays(np.r_[0, ends].astype(np.int32), pa.array(symbols)),
+             add_up((~rare[symbols]).astype(np.int64)), add_up(logs[symbols]), add_up(masses[symbols]),
+             pa.MapArray.from_arrays(np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32),
+                                     words.dictionary.take(pa.array(word)), pa.array(times))],
             ["row", "doc_id", "held_out", "symbols", "n_known", "known_log", "outside_log", "rare"])
 
     return run
@@ -335,7 +355,7 @@ def scorer(model: Model):
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sums, lengths = [np.zeros(0)], [np.zeros(0, np.int64)]
-        for at, sizes in pieces(batch, 1, len(model.rows) - 1, 2000):
+        for at, sizes in pieces(batch, 1, len(model.rows) - 1, 2500):
             found = model.log_probabilities(*at).astype(np.float64) / np.log(10)
             sums.append(np.add.reduceat(found, np.cumsum(sizes) - sizes))
             lengths.append(sizes.astype(np.int64))

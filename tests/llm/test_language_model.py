@@ -48,3 +48,17 @@ def test_repeated_text_needs_no_more_exponentials(monkeypatch):
     again = made.log_probabilities(*(np.tile(x, 10) for x in (before2, before1, word)))
     np.testing.assert_allclose(again, np.tile(once, 10), atol=1e-5)
     assert counted[0] == first
+
+
+def test_words_with_one_ending_do_not_crowd_a_class():
+    words = [(f"{i}ing".encode(), 5000 - i) for i in range(3000)]
+    totals, sizes = np.zeros(lm.SHARED_CLASSES), np.zeros(lm.SHARED_CLASSES)
+    totals[lm.shared_class(b"ing")], sizes[lm.shared_class(b"ing")] = sum(n for _, n in words) + 50, 3010
+    vocabulary = lm.make_vocabulary(words, totals, sizes)
+    assert np.bincount(vocabulary.classes[vocabulary.n_classes:-1]).max() <= lm.ROOM + 1  # and the words outside
+    assert vocabulary.counts[:vocabulary.n_classes].sum() == totals.sum()
+    made = lm.Model(vocabulary)
+    made.start_scoring()
+    every = np.r_[:lm.OWN_CLASS, vocabulary.n_classes:len(made.rows) - 1]
+    found = made.log_probabilities(np.full(len(every), 3), np.full(len(every), 500), every)
+    assert abs(np.exp(found).sum() - 1) < 1e-3
