@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import struct
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,10 @@ from .files import create, open_file
 
 MAGIC = b"TOKDAC01"
 END = 2
-# Text pieces whose ids a worker remembers.
-REMEMBERED = 1_000_000
 # Texts encoded at a time.
-TEXTS = 2500
+TEXTS = 5000
+# Words merged at a time.
+RUN = 100
 
 
 def layout(ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -99,13 +99,28 @@ class TokenFile:
                 break
         return out
 
+    def ids(self) -> np.ndarray:
+        """All ids of the file in order, without looking up places."""
+        out = np.zeros(0, np.uint32)
+        for chunks, marks, _ in reversed(self.levels):
+            above, out = out, chunks.astype(np.uint32)
+            more = np.unpackbits(marks.view(np.uint8), count=len(chunks), bitorder="little").view(bool)
+            out[more] |= above << np.uint32(8)
+        return out
+
     def document(self, i: int) -> np.ndarray:
         """The ids of the file's ``i``-th document."""
         return self.at(np.arange(self.ends[i - 1] if i else 0, self.ends[i]))
 
 
+def joined(lists: pa.ListArray, which: pa.Array, offsets: pa.Array) -> pa.ListArray:
+    """Groups of lists, each made one list: group ``i`` is ``which[offsets[i]:offsets[i + 1]]``."""
+    taken = lists.take(which)
+    return pa.ListArray.from_arrays(taken.offsets.take(offsets), taken.values)
+
+
 class Encoder:
-    """Encodes texts piece by piece, and each distinct piece once while it is remembered.
+    """Encodes many texts at once, and each distinct word in them once.
 
     A single blank always starts a new token, so texts can be cut there without
     changing their ids.  Beside other white space that holds only between two
@@ -115,38 +130,57 @@ class Encoder:
     CROWDED = r" [\x00- \x7f-\x{a0}\p{Z}]|[\x00- \x7f-\x{a0}\p{Z}] "
     CUT = r"([!-~\p{L}]) ([!-~\p{L}])"
     # Tokens also end between a letter or digit and a sign, and around a single line break.
-    INSIDE = re.compile(r"(?<=[^\W_])(?=[^\w\s])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+    SIGN = r"([\p{L}\p{N}])([!-/:-@\[-`{-~])"
+    BREAK = r"([!-~\p{L}])\n([!-~\p{L}])"
+    WORD = r"^ \p{L}+$"
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        self.tokenizer, self.known = Tokenizer.from_str(vocabulary), {}
+        self.tokenizer, self.merger = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
+        self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def parts(self, piece: str) -> list[str]:
-        """What a piece is made of, so that a word is encoded once whatever signs follow it."""
-        return [piece] if any(t in piece for t in self.added) else self.INSIDE.split(piece)
-
-    def learn(self, pieces: list[str]) -> None:
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known.clear()
-        made = {p: self.parts(p) for p in pieces if not p[1:].isalpha()}
-        single = {p for p in pieces if p not in made}.union(*made.values())
-        self.encode([p for p in single if p not in self.known])
-        for piece, parts in made.items():
-            if len(parts) > 1:
-                self.known[piece] = b"".join([self.known[p] for p in parts])
-
-    def encode(self, pieces: list[str]) -> None:
-        for i in range(0, len(pieces), 50_000):
-            some = pieces[i: i + 50_000]
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            ends = 4 * np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-            start = 0
-            for piece, end in zip(some, ends.tolist()):
-                self.known[piece] = ids[start:end]
-                start = end
+        tokens = self.tokenizer.get_vocab()
+        # The byte-level alphabet writes a blank as \u0120.
+        self.starts = np.zeros(max(tokens.values()) + 1, bool)
+        self.starts[[i for token, i in tokens.items() if token.startswith("\u0120")]] = True
+
+    def has_added(self, texts: pa.Array) -> pa.Array:
+        found = pa.array(np.zeros(len(texts), bool))
+        for token in self.added:
+            found = pc.or_(found, pc.match_substring(texts, token))
+        return found
+
+    def encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Sizes and ids of any pieces of text."""
+        encoded = self.tokenizer.encode(pieces.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(pieces))
+        return sizes, np.array(encoded.ids, np.uint32)
+
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Sizes and ids of words with a blank before each, ``RUN`` of them merged at a time.
+
+        Tokens that start with a blank tell the words apart.  Should a token reach
+        over a blank, there are fewer of them than words; then each is encoded alone.
+        """
+        runs = pa.ListArray.from_arrays(pa.array(np.arange(0, len(words) + 1, RUN), pa.int32()), words)
+        encoded = self.merger.encode_batch_fast(pc.binary_join(runs, "").to_pylist(), add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
+        starts = np.flatnonzero(self.starts[ids])
+        return (np.diff(starts, append=len(ids)), ids) if len(starts) == len(words) else self.encode_each(words)
+
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece of text."""
+        is_word = pc.and_not(pc.match_substring_regex(pieces, self.WORD), self.has_added(pieces)).to_numpy(False)
+        words = np.flatnonzero(is_word)
+        words = words[: len(words) // RUN * RUN]
+        rest = np.delete(np.arange(len(pieces)), words)
+        sizes, ids = self.encode_each(pieces.take(pa.array(rest)))
+        if len(words):
+            sizes, ids = map(np.concatenate, zip((sizes, ids), self.encode_words(pieces.take(pa.array(words)))))
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.append(0, sizes)), pa.int32()), pa.array(ids))
+        return lists.take(pa.array(np.argsort(np.concatenate([rest, words]))))
 
     def cut(self, texts: pa.Array, mark: str) -> pa.Array:
         """Texts with a mark wherever they can be cut."""
@@ -156,26 +190,25 @@ class Encoder:
         return pc.replace_with_mask(
             marked, crowded, pc.replace_substring_regex(texts.filter(crowded), self.CUT, f"\\1{mark} \\2"))
 
+    def cut_signs(self, pieces: pa.Array, mark: str) -> pa.Array:
+        """Pieces with a mark between words and signs, so that a word is encoded once whatever signs follow it."""
+        marked = pc.replace_substring_regex(pieces, self.BREAK, f"\\1{mark}\n{mark}\\2")
+        marked = pc.replace_substring_regex(marked, self.SIGN, f"\\1{mark}\\2")
+        return pc.if_else(self.has_added(pieces), pieces, marked)
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each text, and the ids of all texts one after another.  Null texts have none."""
         texts = pc.fill_null(texts, "")
-        mark = next(c for c in map(chr, range(0x110000)) if not pc.any(pc.match_substring(texts, c)).as_py())
+        # Neither a backslash nor a digit, which mean something in a replacement, nor half a surrogate pair.
+        marks = map(chr, chain(range(32), range(127, 0xD800), range(0xE000, 0x110000)))
+        mark = next(c for c in marks if not pc.any(pc.match_substring(texts, c)).as_py())
         split = pc.split_pattern(self.cut(texts, mark), mark)
-        pieces = split.flatten().dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        if new := [p for p in distinct if p not in self.known]:
-            self.learn(new)
-            if len(new) < len(distinct):  # learning may have made room by forgetting
-                self.learn([p for p in distinct if p not in self.known])
-        found = [self.known[p] for p in distinct]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        flat, first = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes
-        which = pieces.indices.to_numpy()
-        per_piece = sizes[which]
-        ends = np.concatenate([[0], np.cumsum(per_piece)])
-        ids = flat[np.repeat(first[which] - ends[:-1], per_piece) + np.arange(ends[-1])]
-        bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return np.diff(bounds), ids
+        pieces = split.values.dictionary_encode()
+        parted = pc.split_pattern(self.cut_signs(pieces.dictionary, mark), mark)
+        parts = parted.values.dictionary_encode()
+        of_pieces = joined(self.encode(parts.dictionary), parts.indices, parted.offsets)
+        of_texts = joined(of_pieces, pieces.indices, split.offsets)
+        return np.diff(of_texts.offsets.to_numpy()).astype(np.int64), of_texts.values.to_numpy()
 
 
 ENCODERS: dict[int, Encoder] = {}
@@ -183,6 +216,7 @@ ENCODERS: dict[int, Encoder] = {}
 
 def writer(folder: str, vocabulary: str, end: int):
     """Writes each batch of documents as one file and reports it."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # other tasks use the other cores
     key = zlib.crc32(vocabulary.encode())
     encode = ENCODERS.get(key) or ENCODERS.setdefault(key, Encoder(vocabulary))
 
@@ -233,7 +267,8 @@ def read_documents(files: DataFrame) -> DataFrame:
             for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 tokens = TokenFile(path)
                 starts = np.concatenate([[0], tokens.ends[:-1]]).astype(np.int64)
-                sums = [zlib.crc32(tokens.document(i).astype("<u4").tobytes()) for i in range(len(tokens.ends))]
+                ids = tokens.ids().astype("<u4", copy=False)
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), tokens.ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(tokens.doc_ids, pa.int64()), pa.array(starts + start), pa.array(tokens.ends - starts),
                      pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
